@@ -65,6 +65,50 @@ def block_service_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _bucket_aggs(won_in, score_col: str) -> list:
+    """Sorted id lists per class and score: ``<class>_<2|1|0>`` columns."""
+    aggs = []
+    for c in CLASSES:
+        for score in (2, 1, 0):
+            aggs.append(F.sort_array(F.collect_list(
+                F.when(won_in(c) & (F.col(score_col) == score), F.col("location_id"))
+            )).alias(f"{c}_{score}"))
+    return aggs
+
+
+def _bucket_struct(c: str):
+    return F.struct(
+        F.col(f"{c}_2").alias("served_ids"),
+        F.col(f"{c}_1").alias("underserved_ids"),
+        F.col(f"{c}_0").alias("unserved_ids"),
+        F.size(f"{c}_2").cast("bigint").alias("served"),
+        F.size(f"{c}_1").cast("bigint").alias("underserved"),
+    )
+
+
+def block_rating(offer_rows: DataFrame, policy: ServicePolicy = DEFAULT_POLICY) -> DataFrame:
+    """Default-mode counts and per-class id buckets in one aggregation.
+
+    Columns of :func:`block_totals` plus ``R``, ``B``, ``X`` structs of
+    ``served_ids``, ``underserved_ids``, ``unserved_ids``, ``served`` and
+    ``underserved``.
+    """
+    best = best_offers(offer_rows, policy, keep_unrated=True)
+    rated = F.col("rated")
+    agg = best.groupBy(*BLOCK_KEY).agg(
+        F.count("*").cast("bigint").alias("offer_locations"),
+        _count_if(rated).alias("rated_bsls"),
+        _count_if(rated & (F.col("score") == 0)).alias("score0"),
+        _count_if(rated & F.col("class").isin(*RESIDENTIAL_CLASSES)).alias("residential_bsls"),
+        _count_if(rated & (F.col("score") == 2)).alias("total_served"),
+        _count_if(rated & (F.col("score") == 1)).alias("total_underserved"),
+        *_bucket_aggs(lambda c: rated & (F.col("class") == c), "score"),
+    )
+    return agg.select(
+        *BLOCK_KEY, "offer_locations", "rated_bsls", "score0", "residential_bsls",
+        "total_served", "total_underserved", *[_bucket_struct(c).alias(c) for c in CLASSES])
+
+
 def class_buckets(offer_rows: DataFrame, policy: ServicePolicy = DEFAULT_POLICY) -> DataFrame:
     """Per block and winning class: sorted served / underserved / unserved ids.
 
@@ -72,30 +116,13 @@ def class_buckets(offer_rows: DataFrame, policy: ServicePolicy = DEFAULT_POLICY)
     has empty lists and zero counts.
     """
     best = best_offers(offer_rows, policy, keep_unrated=True)
-    aggs = []
-    for c in CLASSES:
-        won = F.col("rated") & (F.col("class") == c)
-        for score, name in ((2, "served_ids"), (1, "underserved_ids"), (0, "unserved_ids")):
-            aggs.append(
-                F.sort_array(
-                    F.collect_list(F.when(won & (F.col("score") == score), F.col("location_id")))
-                ).alias(f"{c}_{name}")
-            )
-    per_block = best.groupBy(*BLOCK_KEY).agg(*aggs)
+    per_block = best.groupBy(*BLOCK_KEY).agg(
+        *_bucket_aggs(lambda c: F.col("rated") & (F.col("class") == c), "score"))
     rows = F.array(*[
-        F.struct(
-            F.lit(c).alias("class"),
-            F.col(f"{c}_served_ids").alias("served_ids"),
-            F.col(f"{c}_underserved_ids").alias("underserved_ids"),
-            F.col(f"{c}_unserved_ids").alias("unserved_ids"),
-        )
-        for c in CLASSES
-    ])
+        F.struct(F.lit(c).alias("class"), _bucket_struct(c).alias("b")) for c in CLASSES])
     return per_block.select(*BLOCK_KEY, F.inline(rows)).select(
-        *BLOCK_KEY, "class", "served_ids", "underserved_ids", "unserved_ids",
-        F.size("served_ids").cast("bigint").alias("served"),
-        F.size("underserved_ids").cast("bigint").alias("underserved"),
-    )
+        *BLOCK_KEY, "class", "b.served_ids", "b.underserved_ids", "b.unserved_ids",
+        "b.served", "b.underserved")
 
 
 def class_score_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,35 +130,54 @@ def class_score_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
     return class_buckets(load_offers(spark, base_dir))
 
 
-def per_class_totals(offer_rows: DataFrame, policy: ServicePolicy = DEFAULT_POLICY) -> DataFrame:
-    """Per-class-mode totals per block with any offer.
-
-    A location is rated in each class that offers it, by its highest score
-    there.  ``served_r/b/x`` count locations at 2 per class, ``total_served``
-    their sum, ``total_underserved`` (class, location) pairs at 1.
-    """
+def _per_class_locations(offer_rows: DataFrame, policy: ServicePolicy) -> DataFrame:
     rated = F.coalesce(tech_qualifies("technology", policy), F.lit(False))
     score = F.when(rated, service_score("download", "upload", "low_latency_flag", policy))
-    per_location = (
+    return (
         offer_rows.withColumn("_score", score)
         .groupBy(*BLOCK_KEY, "location_id")
         .agg(*[F.max(F.when(F.col("class") == c, F.col("_score"))).alias(f"best_{c}")
                for c in CLASSES])
     )
+
+
+def per_class_totals(
+    offer_rows: DataFrame, policy: ServicePolicy = DEFAULT_POLICY, with_buckets: bool = False
+) -> DataFrame:
+    """Per-class-mode totals per block with any offer.
+
+    A location is rated in each class that offers it, by its highest score
+    there.  ``served_r/b/x`` count locations at 2 per class, ``total_served``
+    their sum, ``total_underserved`` (class, location) pairs at 1.  With
+    ``with_buckets`` the per-class id lists are added as ``R``, ``B``, ``X``.
+    """
+    per_location = _per_class_locations(offer_rows, policy)
     served = {c: _count_if(F.col(f"best_{c}") == 2) for c in CLASSES}
     under = [_count_if(F.col(f"best_{c}") == 1) for c in CLASSES]
     any_rated = F.col("best_R").isNotNull() | F.col("best_B").isNotNull() | F.col("best_X").isNotNull()
     residential = F.col("best_R").isNotNull() | F.col("best_X").isNotNull()
-    return per_location.groupBy(*BLOCK_KEY).agg(
+    aggs = [
         served["R"].alias("served_r"),
         served["B"].alias("served_b"),
         served["X"].alias("served_x"),
         (under[0] + under[1] + under[2]).alias("total_underserved"),
         _count_if(any_rated).alias("total_bsls"),
         _count_if(residential).alias("residential_bsls"),
-    ).withColumn(
-        "total_served", F.col("served_r") + F.col("served_b") + F.col("served_x")
-    )
+        F.count("*").cast("bigint").alias("offer_locations"),
+    ]
+    if with_buckets:
+        aggs += [
+            F.sort_array(F.collect_list(F.when(F.col(f"best_{c}") == score, F.col("location_id"))))
+            .alias(f"{c}_{score}")
+            for c in CLASSES for score in (2, 1, 0)
+        ]
+    out = per_location.groupBy(*BLOCK_KEY).agg(*aggs).withColumn(
+        "total_served", F.col("served_r") + F.col("served_b") + F.col("served_x"))
+    if with_buckets:
+        out = out.select(
+            *[c for c in out.columns if c[:2] not in ("R_", "B_", "X_")],
+            *[_bucket_struct(c).alias(c) for c in CLASSES])
+    return out
 
 
 def per_class_service_totals(spark: SparkSession, base_dir: str) -> DataFrame:

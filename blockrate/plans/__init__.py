@@ -1,0 +1 @@
+"""Whole jobs: coverage layers, staging and incremental upkeep."""
