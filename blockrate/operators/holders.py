@@ -140,7 +140,7 @@ def approx_provider_reach(spark: SparkSession, base_dir: str) -> DataFrame:
         F.approx_count_distinct("location_id", rsd=0.01).cast("bigint").alias("approx_locations"))
 
 
-_LATEST_CTE = """,
+LATEST_HOLDERS_CTE = """,
 latest_file AS (
   SELECT max(regexp_extract(provider_file, 'bdc_us_provider_list_[A-Z][0-9]{2}_(.*)[.](zip|csv)$', 1)) AS sfx
   FROM providers
@@ -156,14 +156,14 @@ holders AS (
   FROM latest GROUP BY provider_id
 )"""
 
-HOLDING_COMPANY_JOIN_SQL = OFFER_ROWS_CTE + _LATEST_CTE + """
+HOLDING_COMPANY_JOIN_SQL = OFFER_ROWS_CTE + LATEST_HOLDERS_CTE + """
 SELECT p.provider_id,
        CASE WHEN h.provider_id IS NULL THEN 'Unknown' ELSE h.holding_company END AS holding_company,
        h.provider_id IS NOT NULL AS listed
 FROM (SELECT DISTINCT provider_id FROM offer_rows) p
 LEFT JOIN holders h ON h.provider_id = p.provider_id"""
 
-UNKNOWN_PROVIDER_OFFERS_SQL = OFFERS_CTE + _LATEST_CTE + """
+UNKNOWN_PROVIDER_OFFERS_SQL = OFFERS_CTE + LATEST_HOLDERS_CTE + """
 SELECT provider_id, count(*) AS offer_rows,
        count(DISTINCT (block_geoid, location_id)) AS locations,
        provider_id IN (SELECT provider_id FROM providers) AS in_other_list
@@ -171,7 +171,7 @@ FROM offers
 WHERE provider_id NOT IN (SELECT provider_id FROM latest)
 GROUP BY provider_id"""
 
-BRAND_HOLDING_COMPANY_SQL = OFFERS_CTE + _LATEST_CTE + """
+BRAND_HOLDING_COMPANY_SQL = OFFERS_CTE + LATEST_HOLDERS_CTE + """
 SELECT b.state_fips, b.block_geoid, b.technology, b.brand_name,
        CASE WHEN h.provider_id IS NULL THEN 'Unknown' ELSE h.holding_company END AS holding_company,
        b.provider_count
@@ -180,7 +180,7 @@ FROM (SELECT state_fips, block_geoid, technology, brand_name,
       FROM offers GROUP BY ALL) b
 LEFT JOIN holders h ON h.provider_id = b.provider_id"""
 
-PROVIDER_FOOTPRINT_BY_STATE_SQL = RATED_CTE + _LATEST_CTE + """,
+PROVIDER_FOOTPRINT_BY_STATE_SQL = RATED_CTE + LATEST_HOLDERS_CTE + """,
 o AS (
   SELECT o.*, CASE WHEN h.provider_id IS NULL THEN 'Unknown' ELSE h.holding_company END AS holder,
          CASE WHEN technology IN (10, 40, 50, 71, 72) AND low_latency <> 0
