@@ -34,6 +34,13 @@ FILING_COLUMNS = (
     "h3_res8_id",
 )
 
+# Columns of a normalised offer; together they identify a filing line.
+OFFER_COLUMNS = (
+    "state_fips", "frn", "provider_id", "brand_name", "location_id", "technology",
+    "download", "upload", "low_latency", "low_latency_flag", "class", "state_usps",
+    "block_geoid", "h3_res8_id",
+)
+
 FILING_SCHEMA = T.StructType(
     [
         T.StructField("frn", T.StringType()),
@@ -101,10 +108,10 @@ def distinct_offers(offer_rows: DataFrame, columns: list[str] | None = None) ->
     """Collapse repeated lines and csv/zip copies of the same file.
 
     A line is identified by its state and the filing columns; by default all of
-    them.  Pass the columns a job actually reads to let the aggregation that
-    removes duplicates shuffle only those.
+    them, under their normalised names.  Pass the columns a job actually reads
+    to let the aggregation that removes duplicates shuffle only those.
     """
-    keep = columns or ["state_fips", *FILING_COLUMNS]
+    keep = columns or list(OFFER_COLUMNS)
     return offer_rows.select(*keep).distinct()
 
 
