@@ -110,6 +110,11 @@ AVAILABILITY_FILE_REGEX = (
     r"^(?:.*/)?" + AVAILABILITY_DIR + r"/([0-9]{2})_([A-Z]{2})_([^/]+)/"
     r"bdc_[0-9]{2}_(" + "|".join(FILE_TECH_WORDS) + r")_fixed_broadband\.(csv|zip)$"
 )
+# The same rule split by path segment: state folder and file name.
+STATE_FOLDER_REGEX = r"^[0-9]{2}_[A-Z]{2}_.+$"
+FILING_NAME_REGEX = (
+    r"^bdc_[0-9]{2}_(" + "|".join(FILE_TECH_WORDS) + r")_fixed_broadband\.(csv|zip)$"
+)
 # Provider lists: bdc_us_provider_list_<L><YY>_<suffix>.(csv|zip)
 PROVIDER_FILE_REGEX = r"bdc_us_provider_list_[A-Z][0-9]{2}_(.*)\.(zip|csv)$"
 # Census block files: USA_Census/<fips>_<abbr>_<Name>/tl_NN_tabblock20.(shp|zip)

@@ -14,10 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blockrate.functions.constants import AVAILABILITY_FILE_REGEX
+from blockrate.functions.constants import (
+    AVAILABILITY_DIR,
+    FILING_NAME_REGEX,
+    STATE_FOLDER_REGEX,
+)
 from blockrate.functions.service import latency_flag, pad_geoid
 from blockrate.sources.tables import read_table
 
+# Largest number of distinct input files whose path facts are broadcast.
+FILE_LIST_LIMIT = 1_000_000
+
 # The twelve columns of a filing line, in file order.
 FILING_COLUMNS = (
     "frn",
@@ -64,9 +71,42 @@ def read_availability(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "availability")
 
 
+def _segment(path, from_end: int):
+    """The path segment ``from_end`` places from the end (1 = file name)."""
+    tail = F.substring_index(path, "/", -from_end)
+    return tail if from_end == 1 else F.substring_index(tail, "/", 1)
+
+
 def is_filing_file(path_col: str = "source_file"):
-    """True for paths of correctly named availability files."""
-    return F.col(path_col).rlike(AVAILABILITY_FILE_REGEX)
+    """True for paths of correctly named availability files.
+
+    Equivalent to matching the whole path against the file-name pattern, but
+    cuts the last three segments with plain string functions and checks them
+    with short anchored patterns, which is much cheaper per row.
+    """
+    path = F.col(path_col)
+    slashes = F.length(path) - F.length(F.replace(path, F.lit("/"), F.lit("")))
+    return F.coalesce(
+        (slashes >= 2)
+        & (_segment(path, 3) == AVAILABILITY_DIR)
+        & _segment(path, 2).rlike(STATE_FOLDER_REGEX)
+        & _segment(path, 1).rlike(FILING_NAME_REGEX),
+        F.lit(False),
+    )
+
+
+def _with_facts_per_row(rows: DataFrame) -> DataFrame:
+    path = F.col("source_file")
+    folder, name = _segment(path, 2), _segment(path, 1)
+    return rows.where(is_filing_file()).select(
+        *[c for c in rows.columns],
+        F.substring(folder, 1, 2).alias("state_fips"),
+        F.substring(folder, 4, 2).alias("state_abbr"),
+        F.expr("substring(substring_index(substring_index(source_file, '/', -2), '/', 1), 7)")
+        .alias("state_name"),
+        F.substring_index(F.substring_index(name, "_fixed_broadband", 1), "_", -1).alias("file_tech"),
+        F.substring_index(name, ".", -1).alias("file_format"),
+    )
 
 
 def filing_rows(raw: DataFrame) -> DataFrame:
@@ -74,16 +114,22 @@ def filing_rows(raw: DataFrame) -> DataFrame:
 
     Adds ``state_fips``, ``state_abbr``, ``state_name`` (directory name as
     written), ``file_tech`` and ``file_format``.  Repeated rows stay.
+
+    The path rules are evaluated once per input file: the distinct file list
+    (one dictionary-encoded column, and no larger than the file listing Spark
+    already keeps for the scan) is read, checked against a size limit, and
+    joined back as a broadcast dimension, so each row costs one hash probe.
+    Beyond the limit, and for streams, the rules are evaluated per row instead.
     """
-    path = F.col("source_file")
-    return (
-        raw.where(is_filing_file())
-        .withColumn("state_fips", F.regexp_extract(path, AVAILABILITY_FILE_REGEX, 1))
-        .withColumn("state_abbr", F.regexp_extract(path, AVAILABILITY_FILE_REGEX, 2))
-        .withColumn("state_name", F.regexp_extract(path, AVAILABILITY_FILE_REGEX, 3))
-        .withColumn("file_tech", F.regexp_extract(path, AVAILABILITY_FILE_REGEX, 4))
-        .withColumn("file_format", F.regexp_extract(path, AVAILABILITY_FILE_REGEX, 5))
-    )
+    if raw.isStreaming:
+        return _with_facts_per_row(raw)
+    spark = raw.sparkSession
+    files = _with_facts_per_row(raw.select("source_file").distinct())
+    listed = files.limit(FILE_LIST_LIMIT + 1).collect()
+    if len(listed) > FILE_LIST_LIMIT:
+        return _with_facts_per_row(raw)
+    facts = spark.createDataFrame(listed, files.schema)
+    return raw.join(F.broadcast(facts), "source_file")
 
 
 def offers(raw: DataFrame) -> DataFrame:
