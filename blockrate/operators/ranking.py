@@ -73,7 +73,10 @@ def best_offers(
     else:
         base = rated_offers(offer_rows, policy).withColumn("rated", F.lit(True))
         order = _ordering(policy, not per_class)
-    w = Window.partitionBy(*keys).orderBy(*order)
+    # A 64-bit hash of the key leads the partition spec: the key columns still
+    # define the groups exactly, but sorts compare on a well-spread numeric
+    # prefix instead of long, mostly-equal strings.
+    w = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
     return (
         base.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)

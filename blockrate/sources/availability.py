@@ -124,11 +124,13 @@ def filing_rows(raw: DataFrame) -> DataFrame:
     if raw.isStreaming:
         return _with_facts_per_row(raw)
     spark = raw.sparkSession
-    files = _with_facts_per_row(raw.select("source_file").distinct())
-    listed = files.limit(FILE_LIST_LIMIT + 1).collect()
-    if len(listed) > FILE_LIST_LIMIT:
+    names = raw.select("source_file").distinct().limit(FILE_LIST_LIMIT + 1).collect()
+    if len(names) > FILE_LIST_LIMIT:
         return _with_facts_per_row(raw)
-    facts = spark.createDataFrame(listed, files.schema)
+    # Rules run on the small local list, and the facts are rebuilt from plain
+    # values, so the optimizer has no path predicate to copy onto the scan.
+    listed = _with_facts_per_row(spark.createDataFrame(names, "source_file string"))
+    facts = spark.createDataFrame(listed.collect(), listed.schema)
     return raw.join(F.broadcast(facts), "source_file")
 
 
