@@ -13,6 +13,7 @@ from blockrate.operators import coverage, filings, holders, profile_queries, ran
 from blockrate.operators.filings import expand_state_selectors
 from blockrate.plans import layers
 from blockrate.sources import providers
+from blockrate.sources.published import parse_features, read_feature_collections
 from tests.helpers import block, feature_line, offer, tier, write_tables
 
 BLOCK = "440010302002017"
@@ -189,6 +190,12 @@ def test_state_layers_write_valid_collections(spark, scratch):
     assert feats["440010302002018"]["properties"]["stats"]["R"]["2"] == []
     flat = spark.read.parquet(os.path.join(out, "parquet"))
     assert flat.where(F.col("srid") == 4269).count() == 2
+    back = parse_features(read_feature_collections(
+        spark, os.path.join(out, "geojson", "44_RI_Rhode_Island", "44_RI_BB.geojson")))
+    got_back = {r.b: r.s for r in back.select(
+        F.col("f.properties.block_geoid").alias("b"),
+        F.get_json_object("feature", "$.properties.TotalServed").cast("int").alias("s")).collect()}
+    assert got_back == {BLOCK: 8, "440010302002018": 0}
 
 
 def test_layer_fails_on_unknown_class(spark, scratch):
