@@ -209,3 +209,29 @@ def test_flagship_plan_stays_in_the_jvm(spark, data_root):
     df = coverage.block_service_statistics(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_merged_profiles_equal_profiles_of_the_whole(spark, data_root):
+    from blockrate.operators.holders import brand_holders
+    from blockrate.operators.profiles import (
+        BRAND_KEY, block_profiles, brand_classes, merge_profiles, speed_tiers)
+    from blockrate.sources.availability import load_offers
+    from blockrate.sources.providers import holder_map, read_providers
+
+    tables = os.path.join(data_root, "sf0.001")
+    offers = load_offers(spark, tables)
+    holders_df = holder_map(read_providers(spark, tables))
+
+    def profile(rows):
+        brands = brand_classes(speed_tiers(rows)).join(
+            brand_holders(rows, holders_df).select(*BRAND_KEY, "holding_company"),
+            list(BRAND_KEY))
+        return block_profiles(brands)
+
+    def as_json(df):
+        cols = [F.to_json(F.col(c)).alias(c) for c in df.columns if c not in ("state_fips", "block_geoid")]
+        return sorted(tuple(r) for r in df.select("state_fips", "block_geoid", *cols).collect())
+
+    cut = F.col("location_id") < "1005"
+    merged = merge_profiles(profile(offers.where(cut)), profile(offers.where(~cut)))
+    assert as_json(merged) == as_json(profile(offers))
