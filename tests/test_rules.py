@@ -235,3 +235,25 @@ def test_merged_profiles_equal_profiles_of_the_whole(spark, data_root):
     cut = F.col("location_id") < "1005"
     merged = merge_profiles(profile(offers.where(cut)), profile(offers.where(~cut)))
     assert as_json(merged) == as_json(profile(offers))
+
+
+def test_layer_restart_skips_finished_states(spark, scratch):
+    from blockrate.storage import marker_exists
+
+    rows = cable_block_rows() + [offer("7", block="020010302002001", path=(
+        "USA_FCC-bdc/02_AK_Alaska/bdc_02_Cable_fixed_broadband.csv"))]
+    blocks = [block(BLOCK), block("020010302002001")]
+    folder = write_tables(spark, scratch, availability=rows, census=blocks)
+    out = os.path.join(scratch, "out")
+    layers.run_coverage_layers(spark, folder, out_dir=out, run_id="r1")
+    run_dir = os.path.join(out, "_runs", "r1")
+    assert marker_exists(run_dir, "state_44") and marker_exists(run_dir, "state_02")
+    ri = os.path.join(out, "geojson", "44_RI_Rhode_Island", "44_RI_BB.geojson")
+    before = os.stat(ri).st_mtime_ns
+    # A restart of the same run finds both states done and rewrites nothing.
+    layers.run_coverage_layers(spark, folder, out_dir=out, run_id="r1")
+    assert os.stat(ri).st_mtime_ns == before
+    # A new run replaces the state's files.
+    layers.run_coverage_layers(spark, folder, out_dir=out, run_id="r2")
+    assert os.stat(ri).st_mtime_ns != before
+    assert json.load(open(ri))["type"] == "FeatureCollection"
