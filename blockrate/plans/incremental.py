@@ -35,6 +35,7 @@ def batch_coverage(offer_batch: DataFrame, census: DataFrame,
     gathered on the driver.
     """
     batch_states = offer_batch.select(F.col("state_fips").alias("STATEFP20")).distinct()
+    # State codes are two digits, so this table has at most 100 rows.
     census_in_batch = census.join(F.broadcast(batch_states), "STATEFP20", "left_semi")
     values = block_values(offer_batch, census_in_batch, policy)
     return values.select("block_geoid", "housing20", "total_served", "total_underserved",

@@ -257,3 +257,31 @@ def test_layer_restart_skips_finished_states(spark, scratch):
     layers.run_coverage_layers(spark, folder, out_dir=out, run_id="r2")
     assert os.stat(ri).st_mtime_ns != before
     assert json.load(open(ri))["type"] == "FeatureCollection"
+
+
+def test_block_totals_ignore_row_order_and_repeats(spark, scratch):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    tiers = st.tuples(st.sampled_from(["1", "2", "3", "10"]), st.sampled_from(["A", "B", "b"]),
+                      st.sampled_from([10, 40, 50, 60, 71]), st.sampled_from([10, 25, 100, 400]),
+                      st.sampled_from([1, 3, 20, 100]), st.sampled_from([0, 1]),
+                      st.sampled_from(["R", "B", "X"]))
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(tiers, min_size=1, max_size=8))
+    def check(picked):
+        rows = [offer(l, b, "1", t, d, u, ll, c,
+                      tech_word={10: "Copper", 40: "Cable", 50: "FibertothePremises",
+                                 60: "GSOSatellite", 71: "LicensedFixedWireless"}[t])
+                for l, b, t, d, u, ll, c in picked]
+        one = write_tables(spark, os.path.join(scratch, "one"), availability=rows)
+        many = write_tables(spark, os.path.join(scratch, "many"),
+                            availability=list(reversed(rows)) + rows)
+        a = statistics.block_service_totals(spark, one).collect()
+        b = statistics.block_service_totals(spark, many).collect()
+        assert a == b
+        for r in a:
+            assert r.total_served + r.total_underserved + r.total_unserved == r.total_bsls
+
+    check()
