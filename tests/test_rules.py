@@ -285,3 +285,21 @@ def test_block_totals_ignore_row_order_and_repeats(spark, scratch):
             assert r.total_served + r.total_underserved + r.total_unserved == r.total_bsls
 
     check()
+
+
+def test_vectorised_wkb_matches_reference_encoder():
+    import pyarrow as pa
+
+    from blockrate.functions.wkb import encode_wkb_array
+
+    outer = [[0.0, 0.0], [4.0, 0.0], [4.0, 4.0], [0.0, 0.0]]
+    hole = [[1.0, 1.0], [2.0, 1.0], [2.0, 2.0], [1.0, 1.0]]
+    shapes = [{"type": "Polygon", "polygons": [[outer, hole]]},
+              None,
+              {"type": "MultiPolygon", "polygons": [[outer], [hole, outer]]},
+              {"type": "Polygon", "polygons": None}]
+    arr = pa.array(shapes)
+    got = encode_wkb_array(arr.slice(0)).to_pylist()
+    want = [None if s is None else encode_wkb(s["type"], s["polygons"]) for s in shapes]
+    assert got == want
+    assert encode_wkb_array(arr.slice(2, 1)).to_pylist() == want[2:3]
