@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockrate.functions.joins import bounded_broadcast
-from blockrate.functions.service import DEFAULT_POLICY, ServicePolicy
+from blockrate.functions.service import (
+    DEFAULT_POLICY,
+    ServicePolicy,
+    service_score,
+    tech_qualifies,
+)
 from blockrate.functions.sql import OFFER_ROWS_CTE, OFFERS_CTE, RATED_CTE
-from blockrate.operators.ranking import rated_offers
 from blockrate.sources.availability import distinct_offers, load_offers
 from blockrate.sources.providers import (
     dedup_lines,
@@ -108,20 +112,19 @@ def brand_holding_company(spark: SparkSession, base_dir: str) -> DataFrame:
 def provider_footprint(
     offer_rows: DataFrame, holders: DataFrame, policy: ServicePolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Per state and holding company: locations, blocks and served locations."""
+    """Per state and holding company: locations, blocks and served locations.
+
+    One aggregation computes all three distinct counts; served pairs are the
+    (block, location) pairs of rated offers scoring 2, the others masked null.
+    """
     with_holder = with_holding_company(offer_rows, holders)
-    served = rated_offers(with_holder, policy).where(F.col("score") == 2)
-    reach = with_holder.groupBy("state_fips", "holding_company").agg(
+    served = F.coalesce(tech_qualifies("technology", policy), F.lit(False)) & (
+        service_score("download", "upload", "low_latency_flag", policy) == 2)
+    return with_holder.groupBy("state_fips", "holding_company").agg(
         F.countDistinct("block_geoid", "location_id").cast("bigint").alias("locations"),
         F.countDistinct("block_geoid").cast("bigint").alias("blocks"),
-    )
-    served_counts = served.groupBy("state_fips", "holding_company").agg(
-        F.countDistinct("block_geoid", "location_id").cast("bigint").alias("served_locations"))
-    keys = [reach["state_fips"].eqNullSafe(served_counts["state_fips"]),
-            reach["holding_company"].eqNullSafe(served_counts["holding_company"])]
-    return reach.join(served_counts, keys, "left").select(
-        reach["state_fips"], reach["holding_company"], "locations", "blocks",
-        F.coalesce("served_locations", F.lit(0)).cast("bigint").alias("served_locations"),
+        F.countDistinct(F.when(served, F.col("block_geoid")), F.when(served, F.col("location_id")))
+        .cast("bigint").alias("served_locations"),
     )
 
 
