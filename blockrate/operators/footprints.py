@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockrate.functions.service import DEFAULT_POLICY, ServicePolicy, tech_qualifies
-from blockrate.functions.sql import BEST_CTE, OFFER_ROWS_CTE, OFFERS_CTE, RATED_CTE
+from blockrate.functions.sql import BEST_CTE, OFFER_ROWS_CTE, RATED_CTE
 from blockrate.operators.ranking import best_offers, rated_offers
 from blockrate.sources.availability import distinct_offers, load_offers
 
