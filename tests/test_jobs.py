@@ -83,3 +83,42 @@ def test_upsert_replaces_only_batch_states_and_is_idempotent(spark, data_root, s
         "state_fips", "block_geoid", "housing20", "total_served", "total_underserved",
         "total_unserved")
     assert both == rows_of(full)
+
+
+def test_streaming_restart_neither_loses_nor_repeats(spark, scratch):
+    rows_a = [offer("1", down=100, up=20), offer("2", down=25, up=3)]
+    rows_b = [offer("2", down=100, up=20), offer("3", tech=60, tech_word="GSOSatellite"),
+              offer("1", down=100, up=20)]
+    files = os.path.join(scratch, "files")
+    os.makedirs(files)
+
+    def arrive(name, rows):
+        folder = write_tables(spark, os.path.join(scratch, name), availability=rows)
+        part = os.path.join(folder, "availability.parquet")
+        for f in os.listdir(part):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(part, f), os.path.join(files, f"{name}-{f}"))
+
+    table, cp = os.path.join(scratch, "counts"), os.path.join(scratch, "cp")
+    arrive("a", rows_a)
+    start_ingest(spark, files, table, cp).awaitTermination()
+    assert rows_of(current_block_counts(spark, table)) == [("44", "440010302002017", 2, 2, 1, 1)]
+    # The query stops; a new file arrives; the restarted query resumes.
+    arrive("b", rows_b)
+    start_ingest(spark, files, table, cp).awaitTermination()
+    assert rows_of(current_block_counts(spark, table)) == [("44", "440010302002017", 3, 2, 2, 0)]
+    start_ingest(spark, files, table, cp).awaitTermination()
+    assert rows_of(current_block_counts(spark, table)) == [("44", "440010302002017", 3, 2, 2, 0)]
+
+
+def test_staging_fails_naming_bad_values(spark, scratch):
+    import pytest
+
+    from blockrate.plans.staging import availability_staging
+
+    folder = write_tables(spark, os.path.join(scratch, "t1"), availability=[offer("1", cls="Q")])
+    with pytest.raises(Exception, match="unknown customer class: Q"):
+        availability_staging(spark, folder, os.path.join(scratch, "o1")).collect()
+    folder = write_tables(spark, os.path.join(scratch, "t2"), availability=[offer("1", brand=None)])
+    with pytest.raises(Exception, match="null brand_name"):
+        availability_staging(spark, folder, os.path.join(scratch, "o2")).collect()
