@@ -303,3 +303,17 @@ def test_vectorised_wkb_matches_reference_encoder():
     want = [None if s is None else encode_wkb(s["type"], s["polygons"]) for s in shapes]
     assert got == want
     assert encode_wkb_array(arr.slice(2, 1)).to_pylist() == want[2:3]
+
+
+def test_command_line_writes_selected_states(spark, scratch, capsys):
+    from blockrate.__main__ import main
+
+    rows = cable_block_rows() + [offer("7", block="020010302002001", path=(
+        "USA_FCC-bdc/02_AK_Alaska/bdc_02_Cable_fixed_broadband.csv"))]
+    folder = write_tables(spark, scratch, availability=rows,
+                          census=[block(BLOCK), block("020010302002001")])
+    out = os.path.join(scratch, "out")
+    main(["-d", folder, "-s", "RI", "XX", "-o", out])
+    assert os.path.exists(os.path.join(out, "geojson", "44_RI_Rhode_Island", "44_RI_BB.geojson"))
+    assert not os.path.exists(os.path.join(out, "geojson", "02_AK_Alaska"))
+    assert "44" in capsys.readouterr().out
