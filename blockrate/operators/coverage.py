@@ -204,6 +204,26 @@ def service_rollup_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def tract_unserved_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per state, census tracts ranked by unserved housing units, with the
+    unserved share of their housing units, for funding at tract level.
+
+    Tracts are aggregated first; the ranking window then sees one row per
+    tract, a group bounded by the state's census geography.
+    """
+    v = load_block_values(spark, base_dir)
+    tracts = v.groupBy("state_fips", "county_fips", "tract_code").agg(*_sums())
+    w = Window.partitionBy("state_fips").orderBy(
+        F.col("total_unserved").desc(), F.col("county_fips"), F.col("tract_code"))
+    return tracts.select(
+        "state_fips", "county_fips", "tract_code", "blocks", "housing_units", "total_served",
+        "total_underserved", "total_unserved",
+        F.when(F.col("housing_units") > 0, F.col("total_unserved") / F.col("housing_units"))
+        .alias("unserved_share"),
+        F.row_number().over(w).cast("int").alias("rank"),
+    )
+
+
 BLOCK_SERVICE_STATISTICS_SQL = CENSUS_BLOCK_VALUES_CTE + """
 SELECT state_fips, block_geoid, housing20, rated_bsls, score0, residential_bsls,
        total_served, total_underserved, total_unserved
@@ -282,3 +302,15 @@ SELECT CASE grouping(state_fips, county_fips, tract_code)
        sum(total_underserved) AS total_underserved, sum(total_unserved) AS total_unserved
 FROM block_values
 GROUP BY ROLLUP (state_fips, county_fips, tract_code)"""
+
+TRACT_UNSERVED_RANKING_SQL = CENSUS_BLOCK_VALUES_CTE + """,
+tracts AS (
+  SELECT state_fips, county_fips, tract_code, count(*) AS blocks,
+         sum(housing20) AS housing_units, sum(total_served) AS total_served,
+         sum(total_underserved) AS total_underserved, sum(total_unserved) AS total_unserved
+  FROM block_values GROUP BY ALL
+)
+SELECT *, CASE WHEN housing_units > 0 THEN total_unserved / housing_units END AS unserved_share,
+       CAST(row_number() OVER (PARTITION BY state_fips
+                               ORDER BY total_unserved DESC, county_fips, tract_code) AS INTEGER) AS rank
+FROM tracts"""
