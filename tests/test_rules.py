@@ -211,6 +211,21 @@ def test_flagship_plan_stays_in_the_jvm(spark, data_root):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_flagship_plan_shape(spark, data_root):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = coverage.block_service_statistics(spark, os.path.join(data_root, "sf0.001"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    # Shuffles: offers by location, location rows by block, census by block.
+    assert plan.count("Exchange hashpartitioning") == 3
+    # The top-1 per location runs before the exchange as well as after it.
+    assert "WindowGroupLimit" in plan and ", Partial" in plan
+    # Only the checked file list is broadcast; the census join is a shuffle join.
+    assert plan.count("BroadcastExchange") == 1 and "SortMergeJoin" in plan
+
+
 def test_merged_profiles_equal_profiles_of_the_whole(spark, data_root):
     from blockrate.operators.holders import brand_holders
     from blockrate.operators.profiles import (
