@@ -9,7 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockrate.functions.service import DEFAULT_POLICY, ServicePolicy, tech_qualifies
+from blockrate.functions.service import (
+    DEFAULT_POLICY,
+    ServicePolicy,
+    service_score,
+    tech_qualifies,
+)
 from blockrate.functions.sql import BEST_CTE, OFFER_ROWS_CTE, RATED_CTE
 from blockrate.operators.ranking import best_offers, rated_offers
 from blockrate.sources.availability import distinct_offers, load_offers
@@ -113,6 +118,31 @@ def locations_in_several_blocks(spark: SparkSession, base_dir: str) -> DataFrame
     )
 
 
+def unrated_only_served_locations(spark: SparkSession, base_dir: str,
+                                  policy: ServicePolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per state, locations without served-level rated service that an unrated
+    technology (satellite, unlicensed wireless, other) offers at served level.
+
+    ``rated_status`` says what rated service the location has: ``none``,
+    ``underserved`` or ``unserved`` (best rated score 1 or 0).  Two hash
+    aggregations (per location, then per state); no ranking is needed.
+    """
+    o = load_offers(spark, base_dir)
+    rated = F.coalesce(tech_qualifies("technology", policy), F.lit(False))
+    score = service_score("download", "upload", "low_latency_flag", policy)
+    per_location = o.groupBy("state_fips", "block_geoid", "location_id").agg(
+        F.max(F.when(rated, score)).alias("best_rated"),
+        F.max(F.when(~rated & (score == 2), F.lit(1))).alias("unrated_served"),
+    )
+    status = (F.when(F.col("best_rated").isNull(), F.lit("none"))
+              .when(F.col("best_rated") == 1, F.lit("underserved"))
+              .otherwise(F.lit("unserved")))
+    return (per_location
+            .where((F.col("unrated_served") == 1) & F.coalesce(F.col("best_rated") < 2, F.lit(True)))
+            .groupBy("state_fips", status.alias("rated_status"))
+            .agg(F.count("*").cast("bigint").alias("locations")))
+
+
 BRAND_TECHNOLOGY_FOOTPRINT_SQL = OFFER_ROWS_CTE + """
 SELECT state_fips, technology, brand_name, count(DISTINCT block_geoid) AS blocks,
        count(DISTINCT (block_geoid, location_id)) AS locations, max(download) AS max_download
@@ -158,3 +188,22 @@ LOCATIONS_IN_SEVERAL_BLOCKS_SQL = OFFER_ROWS_CTE + """
 SELECT state_fips, location_id, count(DISTINCT block_geoid) AS blocks,
        list_sort(list(DISTINCT block_geoid)) AS block_list
 FROM offer_rows GROUP BY ALL HAVING count(DISTINCT block_geoid) >= 2"""
+
+UNRATED_ONLY_SERVED_LOCATIONS_SQL = OFFER_ROWS_CTE + """,
+per_location AS (
+  SELECT state_fips, block_geoid, location_id,
+         max(CASE WHEN technology IN (10, 40, 50, 71, 72) THEN
+               CASE WHEN low_latency <> 0 AND download >= 100 AND upload >= 20 THEN 2
+                    WHEN low_latency <> 0 AND download >= 25 AND upload >= 3 THEN 1 ELSE 0 END
+             END) AS best_rated,
+         bool_or(technology NOT IN (10, 40, 50, 71, 72) AND low_latency <> 0
+                 AND download >= 100 AND upload >= 20) AS unrated_served
+  FROM offer_rows GROUP BY ALL
+)
+SELECT state_fips,
+       CASE WHEN best_rated IS NULL THEN 'none' WHEN best_rated = 1 THEN 'underserved'
+            ELSE 'unserved' END AS rated_status,
+       count(*) AS locations
+FROM per_location
+WHERE unrated_served AND coalesce(best_rated < 2, true)
+GROUP BY ALL"""
