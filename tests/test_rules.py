@@ -332,3 +332,25 @@ def test_command_line_writes_selected_states(spark, scratch, capsys):
     assert os.path.exists(os.path.join(out, "geojson", "44_RI_Rhode_Island", "44_RI_BB.geojson"))
     assert not os.path.exists(os.path.join(out, "geojson", "02_AK_Alaska"))
     assert "44" in capsys.readouterr().out
+
+
+def test_feature_text_round_trips_block_statistics(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    feats = layers.geojson_features(spark, tables).collect()
+    stats = {(r.state_fips, r.block_geoid): r for r in
+             coverage.block_service_statistics(spark, tables).collect()}
+    assert len(feats) == len(stats)
+    for row in feats:
+        doc = json.loads(row.feature)
+        props = doc["properties"]
+        s = stats[(row.state_fips, row.block_geoid)]
+        assert doc["type"] == "Feature" and doc["id"] == row.block_geoid
+        assert (props["TotalServed"], props["TotalUnderserved"], props["TotalUnserved"]) == (
+            s.total_served, s.total_underserved, s.total_unserved)
+        assert props["stats"]["Total Residential BLSs"] == s.residential_bsls
+        assert props["stats"]["Total BSLs"] == s.housing20
+        served_ids = sum(len(props["stats"][c]["2"]) for c in ("R", "B", "X"))
+        assert served_ids == s.total_served
+        assert doc["geometry"]["type"] in ("Polygon", "MultiPolygon")
+        assert all(k in props for k in ("Copper", "Cable", "Fiber", "GeoSat", "NGeoSt",
+                                        "UnlFWA", "LicFWA", "LBRFWA", "Other"))
