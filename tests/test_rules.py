@@ -354,3 +354,21 @@ def test_feature_text_round_trips_block_statistics(spark, data_root):
         assert doc["geometry"]["type"] in ("Polygon", "MultiPolygon")
         assert all(k in props for k in ("Copper", "Cable", "Fiber", "GeoSat", "NGeoSt",
                                         "UnlFWA", "LicFWA", "LBRFWA", "Other"))
+
+
+def test_unnesting_profiles_inverts_building_them(spark, data_root):
+    from blockrate.operators.holders import brand_holders
+    from blockrate.operators.profiles import (
+        BRAND_KEY, block_profiles, brand_classes, speed_tiers, unnest_block_profiles)
+    from blockrate.sources.availability import load_offers
+    from blockrate.sources.providers import holder_map, read_providers
+
+    tables = os.path.join(data_root, "odd")
+    offers = load_offers(spark, tables)
+    brands = brand_classes(speed_tiers(offers)).join(
+        brand_holders(offers, holder_map(read_providers(spark, tables)))
+        .select(*BRAND_KEY, "holding_company"), list(BRAND_KEY))
+    cols = ["state_fips", "block_geoid", "technology", "brand_name", "class", "download",
+            "upload", "low_latency_flag", "location_id"]
+    back = unnest_block_profiles(block_profiles(brands)).select(*cols)
+    assert sorted(back.collect()) == sorted(offers.select(*cols).distinct().collect())
