@@ -372,3 +372,19 @@ def test_unnesting_profiles_inverts_building_them(spark, data_root):
             "upload", "low_latency_flag", "location_id"]
     back = unnest_block_profiles(block_profiles(brands)).select(*cols)
     assert sorted(back.collect()) == sorted(offers.select(*cols).distinct().collect())
+
+
+def test_text_order_brand_identity_and_long_block_ids(spark, scratch):
+    from blockrate.operators import footprints, profiles
+
+    long_block = "4400103020020171"
+    rows = [offer("9"), offer("10"), offer("100", brand="Brand A "), offer("11", brand="BRAND A"),
+            offer("12", block=long_block)]
+    folder = write_tables(spark, scratch, availability=rows)
+    tiers = {(r.block_geoid, r.brand_name): list(r.locations)
+             for r in profiles.speed_tier_locations(spark, folder).collect()}
+    assert tiers[(BLOCK, "Brand A")] == ["10", "9"]
+    assert tiers[(BLOCK, "Brand A ")] == ["100"] and tiers[(BLOCK, "BRAND A")] == ["11"]
+    assert tiers[(long_block, "Brand A")] == ["12"]
+    brands = {r.brand_name for r in footprints.brand_technology_footprint(spark, folder).collect()}
+    assert brands == {"Brand A", "Brand A ", "BRAND A"}
