@@ -388,3 +388,10 @@ def test_text_order_brand_identity_and_long_block_ids(spark, scratch):
     assert tiers[(long_block, "Brand A")] == ["12"]
     brands = {r.brand_name for r in footprints.brand_technology_footprint(spark, folder).collect()}
     assert brands == {"Brand A", "Brand A ", "BRAND A"}
+
+
+def test_feature_with_text_housing_units_still_parses(spark, scratch):
+    line = feature_line(BLOCK, {"Cable": CABLE_VALUE}).replace('"HOUSING20": 10', '"HOUSING20": "10"')
+    folder = write_tables(spark, scratch, published=[("USA_BB/x.geojsonl", 1, line)])
+    rows = profile_queries.feature_collection_scan(spark, folder).collect()
+    assert [(r.housing20, r.technologies) for r in rows] == [(10, 1)]
