@@ -18,7 +18,9 @@ from blockrate.functions.service import (
     tech_qualifies,
 )
 from blockrate.functions.sql import OFFER_ROWS_CTE, OFFERS_CTE, RATED_CTE
+from blockrate.operators.coverage import census_keys
 from blockrate.sources.availability import distinct_offers, load_offers
+from blockrate.sources.census import read_census_blocks
 from blockrate.sources.providers import (
     dedup_lines,
     holder_map,
@@ -143,6 +145,30 @@ def approx_provider_reach(spark: SparkSession, base_dir: str) -> DataFrame:
         F.approx_count_distinct("location_id", rsd=0.01).cast("bigint").alias("approx_locations"))
 
 
+def block_competition(spark: SparkSession, base_dir: str,
+                      policy: ServicePolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per census block, distinct providers and holding companies offering
+    served-level rated service (0 when none), beside its housing units.
+
+    Served offers are aggregated per block with partial aggregation and joined
+    to every census block; holders come from the most recent provider list
+    ('Unknown' when unlisted, a listed blank holder not counted).
+    """
+    rows = with_holding_company(load_offers(spark, base_dir),
+                                holder_map(read_providers(spark, base_dir)))
+    served = F.coalesce(tech_qualifies("technology", policy), F.lit(False)) & (
+        service_score("download", "upload", "low_latency_flag", policy) == 2)
+    per_block = rows.where(served).groupBy("state_fips", "block_geoid").agg(
+        F.countDistinct("provider_id").cast("bigint").alias("served_providers"),
+        F.countDistinct("holding_company").cast("bigint").alias("served_holders"))
+    blocks = census_keys(read_census_blocks(spark, base_dir))
+    return blocks.join(per_block, ["state_fips", "block_geoid"], "left").select(
+        "state_fips", "block_geoid", "housing20",
+        F.coalesce("served_providers", F.lit(0)).cast("bigint").alias("served_providers"),
+        F.coalesce("served_holders", F.lit(0)).cast("bigint").alias("served_holders"),
+    )
+
+
 LATEST_HOLDERS_CTE = """,
 latest_file AS (
   SELECT max(regexp_extract(provider_file, 'bdc_us_provider_list_[A-Z][0-9]{2}_(.*)[.](zip|csv)$', 1)) AS sfx
@@ -212,3 +238,17 @@ SELECT coalesce(t.provider_id, d.provider_id) AS provider_id, t.h AS holder_text
             WHEN t.provider_id IS NULL THEN 'only_date' ELSE 'changed' END AS change
 FROM t FULL OUTER JOIN d ON t.provider_id = d.provider_id
 WHERE t.provider_id IS NULL OR d.provider_id IS NULL OR t.h IS DISTINCT FROM d.h"""
+
+BLOCK_COMPETITION_SQL = OFFER_ROWS_CTE + LATEST_HOLDERS_CTE + """,
+s AS (
+  SELECT o.state_fips, o.block_geoid, count(DISTINCT o.provider_id) AS served_providers,
+         count(DISTINCT CASE WHEN h.provider_id IS NULL THEN 'Unknown' ELSE h.holding_company END)
+           AS served_holders
+  FROM offer_rows o LEFT JOIN holders h ON h.provider_id = o.provider_id
+  WHERE o.technology IN (10, 40, 50, 71, 72) AND o.low_latency <> 0
+    AND o.download >= 100 AND o.upload >= 20
+  GROUP BY ALL
+)
+SELECT c.STATEFP20 AS state_fips, c.GEOID20 AS block_geoid, c.HOUSING20 AS housing20,
+       coalesce(served_providers, 0) AS served_providers, coalesce(served_holders, 0) AS served_holders
+FROM census_blocks c LEFT JOIN s ON s.state_fips = c.STATEFP20 AND s.block_geoid = c.GEOID20"""
