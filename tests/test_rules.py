@@ -395,3 +395,16 @@ def test_feature_with_text_housing_units_still_parses(spark, scratch):
     folder = write_tables(spark, scratch, published=[("USA_BB/x.geojsonl", 1, line)])
     rows = profile_queries.feature_collection_scan(spark, folder).collect()
     assert [(r.housing20, r.technologies) for r in rows] == [(10, 1)]
+
+
+def test_class_buckets_partition_rated_locations(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    totals = {(r.state_fips, r.block_geoid): r.total_bsls
+              for r in statistics.block_service_totals(spark, tables).collect()}
+    ids = {}
+    for r in statistics.class_score_buckets(spark, tables).collect():
+        ids.setdefault((r.state_fips, r.block_geoid), []).extend(
+            list(r.served_ids) + list(r.underserved_ids) + list(r.unserved_ids))
+    assert set(ids) == set(totals)
+    for key, found in ids.items():
+        assert len(found) == len(set(found)) == totals[key]
