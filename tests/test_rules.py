@@ -408,3 +408,13 @@ def test_class_buckets_partition_rated_locations(spark, data_root):
     assert set(ids) == set(totals)
     for key, found in ids.items():
         assert len(found) == len(set(found)) == totals[key]
+
+
+def test_select_states_job_fails_on_bad_ranges(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    with pytest.raises(ValueError, match="reversed"):
+        filings.select_states(spark, tables, ("CA..AL",))
+    with pytest.raises(ValueError, match="unknown"):
+        filings.select_states(spark, tables, ("AL..XX",))
+    got = {r.state_abbr for r in filings.select_states(spark, tables, ("RI", "XX")).collect()}
+    assert got <= {"RI"}
