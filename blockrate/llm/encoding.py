@@ -1,9 +1,10 @@
 """Token ids of whole texts by a byte-level tokenizer file.
 
-The split pattern of byte-level tokenizers always ends a piece before a single
-space, so a text is the row of its space-separated words, and each distinct
-word is encoded once per Python worker.  Texts with longer runs of white space,
-whose pieces can span a space, go to the tokenizer whole.
+Byte-level tokenizers split a text by a fixed pattern before they merge bytes.
+The pattern always ends a piece before a single space, so a text is the row of
+its space-separated words, a word is the row of its pieces, and each distinct
+word and piece is encoded once per Python worker.  Texts with longer runs of
+white space, whose pieces can span a space, go to the tokenizer whole.
 """
 
 from __future__ import annotations
@@ -13,10 +14,16 @@ import os
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
 END_ID = 2
-# Distinct words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+# Distinct words and pieces that a worker remembers before it starts afresh.
+REMEMBERED = 1_200_000
+# Pieces that go to the tokenizer as one text.
+JOINED_PIECES = 256
+# The split pattern of byte-level tokenizers.
+PIECE = regex.compile(
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 BLANK = r"[\s\x0b\x{85}\p{Z}]"
 
 
@@ -24,6 +31,33 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class Ids:
+    """The ids of distinct strings, joined in one array."""
+
+    def __init__(self):
+        self.place: dict[str, int] = {}
+        self.starts = np.zeros(0, np.int64)
+        self.counts = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def add(self, names: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
+        self.counts = np.concatenate([self.counts, counts])
+        self.ids = np.concatenate([self.ids, ids])
+        self.place.update(zip(names, range(len(self.place), len(self.place) + len(names))))
+
+    def find(self, names: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.place.__getitem__, names), np.int64, len(names))
+
+    def joined(self, where: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The ids at ``where`` one after another; a count of 0 leaves one out."""
+        ends = np.cumsum(counts)
+        if not len(ends):
+            return self.ids[:0]
+        return self.ids[np.repeat(self.starts[where] - (ends - counts), counts)
+                        + np.arange(ends[-1])]
+
+
 class TokenEncoder:
     """Encodes arrays of texts; equal to encoding each text on its own."""
 
@@ -33,39 +67,37 @@ class TokenEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        size = self.tokenizer.get_vocab_size()
-        self.opens = np.array(
-            [(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self.forget()
-
-    def forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.starts = np.zeros(0, np.int64)
-        self.counts = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        self.words, self.pieces = Ids(), Ids()
 
     def whole(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, np.uint32) for x in found]
 
+    def learn_pieces(self, pieces: list[str]) -> None:
+        plain = [p for p in pieces if not p.isspace()]
+        blank = [p for p in pieces if p.isspace()]
+        ids = np.concatenate([self.pieces.ids[:0], *self.whole(
+            ["\n".join(plain[i:i + JOINED_PIECES]) + "\n"
+             for i in range(0, len(plain), JOINED_PIECES)])])
+        breaks = np.flatnonzero(ids == self.newline)
+        if len(breaks) != len(plain):
+            raise ValueError("the tokenizer does not split its input by the byte-level pattern")
+        self.pieces.add(plain, ids[ids != self.newline], np.diff(breaks, prepend=-1) - 1)
+        parts = self.whole(blank)
+        self.pieces.add(blank, np.concatenate([self.pieces.ids[:0], *parts]),
+                        np.array([len(x) for x in parts], np.int64))
+
     def learn(self, words: list[str]) -> None:
         """Remember the ids of words as they are encoded after a space."""
-        plain = [w for w in words if w and not any(map(str.isspace, w))]
-        other = [w for w in words if not w or any(map(str.isspace, w))]
-        ids = self.whole([" " + " ".join(plain)])[0] if plain else np.zeros(0, np.uint32)
-        starts = np.flatnonzero(self.opens[ids])
-        counts = np.diff(np.append(starts, len(ids)))
-        if len(starts) != len(plain):
-            raise ValueError("the tokenizer does not split its input before single spaces")
-        parts = self.whole([" " + w for w in other]) if other else []
-        more = np.array([len(x) for x in parts], np.int64)
-        known = len(self.ids)
-        self.starts = np.concatenate([
-            self.starts, known + starts, known + len(ids) + np.cumsum(more) - more])
-        self.counts = np.concatenate([self.counts, counts, more])
-        self.ids = np.concatenate([self.ids, ids, *parts])
-        for word in plain + other:
-            self.place[word] = len(self.place)
+        split = [PIECE.findall(" " + w) for w in words]
+        pieces = [p for x in split for p in x]
+        self.learn_pieces([p for p in dict.fromkeys(pieces) if p not in self.pieces.place])
+        where = self.pieces.find(pieces)
+        counts = self.pieces.counts[where]
+        sizes = np.fromiter(map(len, split), np.int64, len(split))
+        self.words.add(words, self.pieces.joined(where, counts),
+                       np.add.reduceat(counts, np.cumsum(sizes) - sizes))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; null counts as empty."""
@@ -78,19 +110,17 @@ class TokenEncoder:
         offsets = offsets - offsets[0]
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.place) > REMEMBERED_WORDS:
-            self.forget()
-        new = [w for w in distinct if w not in self.place]
+        if len(self.words.place) + len(self.pieces.place) > REMEMBERED:
+            self.words, self.pieces = Ids(), Ids()
+        new = [w for w in distinct if w not in self.words.place]
         if new:
             self.learn(new)
-        where = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
-        where = where[coded.indices.to_numpy()]
-        counts = self.counts[where]
+        where = self.words.find(distinct)[coded.indices.to_numpy()]
+        counts = self.words.counts[where]
         heads = offsets[:-1]
         counts[heads] = 0
+        ids = self.words.joined(where, counts)
         ends = np.cumsum(counts)
-        ids = self.ids[np.repeat(self.starts[where] - (ends - counts), counts)
-                       + np.arange(ends[-1])]
         first = self.whole([distinct[i] for i in coded.indices.to_numpy()[heads]])
         cuts = np.append(ends[heads], ends[-1])
         found = [np.concatenate([a, ids[s:e]]) for a, s, e in zip(first, cuts[:-1], cuts[1:])]

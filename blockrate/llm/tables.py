@@ -29,6 +29,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = posixpath.join(work_dir(spark), "corpus", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    # Shuffle files go once the driver's JVM has dropped their plans.
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -148,12 +148,12 @@ def token_segments(docs: DataFrame, tokenizer: str, segment_ids: int = SEGMENT_I
 def with_starts(segments: DataFrame) -> DataFrame:
     """Add ``start``: the number of ids in all segments before each one.
 
-    Only one row per written part enters the running sum.
+    Only one row per written part enters the running sum and the broadcast.
     """
     parts = segments.groupBy("part").agg(F.sum("n_ids").alias("ids"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("before"))
-    return segments.join(parts, "part").withColumn("start", F.col("part_start") + F.col("before"))
+    return segments.join(F.broadcast(parts), "part").withColumn("start", F.col("part_start") + F.col("before"))
 
 
 def document_tokens(segments: DataFrame) -> DataFrame:
