@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Text bytes whose entries meet in one slice, on average.
+SLICE_BYTES = 16 << 20
 DEALT_SCHEMA = ("slice int, owners binary, counts binary, gaps binary, hashes binary, marks binary")
 FOUND_SCHEMA = "owner bigint, places binary"
 
@@ -31,9 +33,16 @@ class Entries:
         return Entries(self.owner[which], self.place[which], self.hash[which], self.mark[which])
 
 
+def slices_for(texts: DataFrame) -> int:
+    """How many slices the entries of ``texts`` are dealt to."""
+    return 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SLICE_BYTES
+
+
 def deal(entries: Entries, slices: int, found: bool = False) -> pa.RecordBatch:
     """Rows of one step; ``found`` entries are already decided and carry no hash."""
     slot = (entries.hash % np.uint64(slices)).astype(np.uint16 if slices < 1 << 16 else np.uint32)
+    if found:
+        slot[:] = slot[:1]
     order = np.argsort(slot, kind="stable")
     entries, slot = entries.take(order), slot[order]
     first = np.flatnonzero(np.append(True, slot[1:] != slot[:-1])) if len(slot) else []

@@ -7,15 +7,18 @@ in a million, so a pair must meet within the 17 rarest pairs of either one, and
 only those are posted; a pair that nothing else shares is skipped.
 
 Sets that are equal count once.  Of a large group of near copies not all pairs
-are tried: texts are first compared with one hub of each posting list, and only
-pairs that stand in different groups after that are compared with each other.
-Every link is confirmed on the full sets.
+are tried.  All sets of a posting list are first compared with its hub, the one
+that the others were most likely made from.  Two sets that are not in one group
+after that can still be linked if what each has in common with the hub leaves
+room for it, or if they share a shingle that the hub lacks.  Only such pairs are
+compared with each other.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +31,8 @@ COORDINATES = 32
 MATCHES = 16
 # Links join sets whose intersection is this share, in percent, of their union.
 RESEMBLANCE = 85
-HUB_ROUNDS = 3
+# Sizes of sets that count as alike when partners are looked up, as a ratio.
+SIZE_STEP = 0.01
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 62, COORDINATES, dtype=np.uint64) * 2 + 1
 
@@ -68,7 +72,11 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def postings(signed: DataFrame) -> DataFrame:
-    """``(key, node)`` for the rarest keys of each distinct set, without lone keys."""
+    """``(key, node, central)`` for the rarest keys of each distinct set, without lone keys.
+
+    ``central`` adds up how many sets share each of the set's keys: among edited
+    copies of one text it is highest for the text that they were made from.
+    """
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(
         F.first("signature").alias("signature"))
     posted = nodes.select("node", F.posexplode("signature")).select(
@@ -76,11 +84,12 @@ def postings(signed: DataFrame) -> DataFrame:
                  + F.col("col").cast("long")).alias("key"))
     shared = posted.groupBy("key").count().where("count > 1")
     by_node = posted.join(shared, "key").groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("count", "key"))).alias("keys"))
+        F.sort_array(F.collect_list(F.struct("count", "key"))).alias("keys"),
+        F.sum("count").alias("central"))
     # Lone keys are the rarest and take their part of the prefix.
     prefix = F.expr(f"slice(keys, 1, size(keys) - {MATCHES - 1})")
     return by_node.where(F.size("keys") >= MATCHES).select(
-        "node", F.explode(prefix).alias("k")).select("k.key", "node")
+        "node", "central", F.explode(prefix).alias("k")).select("k.key", "node", "central")
 
 
 def full_sets(docs: DataFrame, signed: DataFrame, posted: DataFrame) -> DataFrame:
@@ -117,38 +126,79 @@ def confirmed(pairs: DataFrame, sets: DataFrame, resemblance: int) -> DataFrame:
         compare, "a bigint, b bigint")
 
 
+def against_hubs(pairs: DataFrame, sets: DataFrame, resemblance: int) -> DataFrame:
+    """What each ``node`` has in common with its ``hub``, and the shingles it adds."""
+
+    def compare(batches):
+        for batch in batches:
+            both, linked, added = [], [], []
+            for a, b in zip(batch.column("own"), batch.column("central")):
+                x = np.frombuffer(a.as_buffer(), np.uint64)
+                y = np.frombuffer(b.as_buffer(), np.uint64)
+                common = np.isin(x, y, assume_unique=True)
+                both.append(int(common.sum()))
+                linked.append(100 * both[-1] >= resemblance * (len(x) + len(y) - both[-1]))
+                added.append(x[~common].view(np.int64))
+            sizes = pc.binary_length(batch.column("own")).to_numpy() // 8
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["node", "hub"]).columns, pa.array(sizes.astype(np.int64)),
+                 pa.array(both, pa.int64()), pa.array(linked, pa.bool_()),
+                 pa.array(added, pa.list_(pa.int64()))],
+                names=["node", "hub", "size", "both", "linked", "added"])
+
+    own, central = sets.toDF("node", "own"), sets.toDF("hub", "central")
+    return pairs.join(own, "node").join(central, "hub").mapInArrow(
+        compare, "node bigint, hub bigint, size bigint, both bigint, linked boolean, "
+                 "added array<bigint>")
+
+
+def _size_step(size: F.Column) -> F.Column:
+    return F.floor(F.log(size) / SIZE_STEP)
+
+
+def remaining_pairs(met: DataFrame, groups: DataFrame, resemblance: int) -> DataFrame:
+    """Pairs (a, b) of different groups that a comparison with their hub leaves open."""
+    share = resemblance / 100
+    placed = met.join(groups, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    facts = F.struct("node", "component", "size", "both")
+    # Without a common shingle outside the hub, the other set is this large at most.
+    most = F.col("both") * (1 + 1 / share) - F.col("size")
+    least = F.col("size") * share
+    open_sets = placed.where("not linked").where(most >= least).select(
+        "hub", F.explode(F.sequence(_size_step(least), _size_step(most))).alias("at"), facts.alias("x"))
+    alike = open_sets.join(placed.select("hub", _size_step(F.col("size")).alias("at"), facts.alias("y")),
+                           ["hub", "at"])
+    common = F.least("x.both", "y.both")
+    roomy = alike.where("x.component != y.component").where(
+        common >= share * (F.col("x.size") + F.col("y.size") - common) - 1e-6)
+    added = placed.select("hub", "node", F.explode("added").alias("shingle"))
+    shared = added.groupBy("hub", "shingle").count().where("count > 1")
+    added = added.join(shared, ["hub", "shingle"]).groupBy("hub", "node").agg(
+        F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("keys"))
+    # A linked pair has so many of them in common that it meets in the rarest ones.
+    needed = F.greatest(F.ceil(least - 1e-6) - F.col("both"), F.lit(1))
+    posted = added.join(placed, ["hub", "node"]).withColumn(
+        "prefix", (F.size("keys") - needed + 1).cast("int")).where("prefix > 0").select(
+        "hub", F.explode(F.slice("keys", F.lit(1), F.col("prefix"))).alias("key"),
+        facts.alias("x"), "linked").select("hub", "key.shingle", "x", "linked")
+    beyond = posted.where("not linked").drop("linked").join(
+        posted.select("hub", "shingle", F.col("x").alias("y")), ["hub", "shingle"]).where(
+        "x.component != y.component").where(
+        F.least("x.size", "y.size") >= share * F.greatest("x.size", "y.size"))
+    pair = F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
+    return roomy.select(*pair).union(beyond.select(*pair)).distinct()
+
+
 def linked_groups(posted: DataFrame, sets: DataFrame, resemblance: int) -> DataFrame:
     """``(node, component)`` of the sets that have a link."""
-    pair = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
-    links = tried = groups = None
-    for turn in range(HUB_ROUNDS + 1):
-        placed = posted.withColumn("component", F.col("node"))
-        if groups is not None:
-            placed = posted.join(groups, "node", "left").withColumn(
-                "component", F.coalesce("component", "node"))
-        if turn < HUB_ROUNDS:
-            hubs = placed.groupBy("key").agg(
-                F.min_by(F.struct("node", "component"), F.xxhash64(F.lit(turn), "node")).alias("hub"),
-                F.min("component").alias("low"), F.max("component").alias("high"))
-            others = hubs.where("low != high").select(
-                "key", F.col("hub.node").alias("other"), F.col("hub.component").alias("apart"))
-        else:
-            mixed_keys = placed.groupBy("key").agg(
-                F.min("component").alias("low"), F.max("component").alias("high")).where(
-                "low != high").select("key")
-            placed = placed.join(mixed_keys, "key")
-            others = placed.toDF("key", "other", "apart")
-        pairs = placed.join(others, "key").where("component != apart").select(*pair).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        if pairs.isEmpty():
-            break
-        tried = pairs if tried is None else tried.union(pairs)
-        found = stored(confirmed(pairs, sets, resemblance), "links")
-        links = found if links is None else links.union(found)
-        groups = components(links)
-    return groups
+    rank = F.struct(-F.col("central"), "node")
+    hubs = posted.groupBy("key").agg(F.min_by("node", rank).alias("hub"))
+    pairs = posted.join(hubs, "key").where("node != hub").select("node", "hub").distinct()
+    met = stored(against_hubs(pairs, sets, resemblance), "met")
+    links = met.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    others = stored(remaining_pairs(met, components(links), resemblance), "pairs")
+    return components(links.union(stored(confirmed(others, sets, resemblance), "links")))
 
 
 def near_duplicate_groups(docs: DataFrame, resemblance: int = RESEMBLANCE) -> DataFrame:

@@ -142,13 +142,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     column ``n_removed`` goes.
     """
     docs = docs.drop("n_removed")
-    slices = shuffle_partitions(docs.sparkSession)
     rows = docs.withColumn("row_", F.xxhash64("doc_id", "text"))
     texts = rows.select("row_", "doc_id", "text").where("text is not null")
+    slices = dealing.slices_for(texts)
     found = stored(dealing.joined_places(dealing.decide(probes(texts, slices), slices, hits)), "hits")
     near = texts.join(found, F.col("row_") == F.col("owner")).drop("owner").dropDuplicates(["row_"])
     ordered = near.withColumn("order_", F.coalesce("doc_id", F.lit(2**63 - 1))).repartitionByRange(
-        slices, "order_", "text").sortWithinPartitions("order_", "text")
+        shuffle_partitions(docs.sparkSession), "order_", "text").sortWithinPartitions("order_", "text")
     near = stored(ordered.select(
         "row_", "text", "places", F.monotonically_increasing_id().alias("line")), "near")
     repeats = dealing.joined_places(dealing.decide(extended(near, slices), slices, later))

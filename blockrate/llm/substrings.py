@@ -1,10 +1,10 @@
 """Removal of long byte strings that stand more than once in the corpus.
 
 A 200-byte window is named by the smallest hash among its 32-byte grams, so equal
-windows have equal names wherever they stand.  Adjoining windows of one name make
-a stretch.  Stretches of equal name and content are counted; those whose name
-comes with several contents share some windows, and a suffix table over just
-these stretches tells which.
+windows have equal names wherever they stand, and the gram lies at the same place
+in them.  Adjoining windows named by one gram make a stretch.  Stretches of equal
+name and content are counted; those whose name comes with several contents can
+share some windows, and a suffix table over just these stretches tells which.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockrate.llm.suffixes import repeated_starts
+from blockrate.llm.suffixes import BLOCK, repeated_starts
 from blockrate.llm.tables import read_table, shuffle_partitions, steps, stored, text_bytes
 from blockrate.llm.words import BASE, INVERSE, mixed, powers
 
@@ -26,8 +26,6 @@ GRAM_BYTES = 32
 NAMING_BYTES = 1 << 19
 # Bytes of stretches that one suffix table takes, whole names at a time.
 TABLE_BYTES = 1 << 18
-# Window starts that a stretch has at most.
-STRETCH = 256
 
 
 def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -41,9 +39,9 @@ def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """(text, start, count, name, content, folds) of each stretch of windows.
+    """(text, start, count, lead, name, content) of each stretch of windows.
 
-    ``folds`` marks stretches that can repeat one of their own windows.
+    ``lead`` bytes stand between the start and the gram that names the stretch.
     """
     if len(data) < window:
         return (np.zeros(0, np.int64),) * 6
@@ -62,24 +60,14 @@ def stretches(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.nd
     if not len(starts):
         return (np.zeros(0, np.int64),) * 6
     anchor = anchor[starts]
-    name = grams[anchor]
-    breaks = np.append(True, (name[1:] != name[:-1]) | (np.diff(starts) != 1))
-    first = np.flatnonzero(breaks)
+    first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (np.diff(starts) != 1)))
     count = np.diff(np.append(first, len(starts)))
-    pieces = -(-count // STRETCH)
-    if pieces.max() > 1:
-        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        left = np.repeat(count, pieces) - nth * STRETCH
-        folds = np.repeat(pieces > 1, pieces)
-        first, count = np.repeat(first, pieces) + nth * STRETCH, np.minimum(left, STRETCH)
-    else:
-        folds = np.zeros(len(first), bool)
-    folds |= anchor[first] != anchor[first + count - 1]
     begin = starts[first]
     end = begin + count + window - 1
     content = mixed((sums[end] - sums[begin]) * inverse[begin] + (end - begin).astype(np.uint64))
     text = np.searchsorted(offsets, begin, side="right") - 1
-    return text, begin - offsets[text], count, name[first], content, folds
+    anchor = anchor[first]
+    return text, begin - offsets[text], count, anchor - begin, grams[anchor], content
 
 
 def named_stretches(texts: DataFrame, window: int) -> DataFrame:
@@ -88,15 +76,16 @@ def named_stretches(texts: DataFrame, window: int) -> DataFrame:
     def make(batches):
         for step in steps(batches, "text", NAMING_BYTES):
             data, offsets = text_bytes(step.column(1))
-            text, start, count, name, content, folds = stretches(data, offsets, window)
+            text, start, count, lead, name, content = stretches(data, offsets, window)
             yield pa.RecordBatch.from_arrays(
                 [step.column(0).take(pa.array(text)), pa.array(start.astype(np.int32)),
-                 pa.array(count.astype(np.int32)), pa.array(name.astype(np.uint64).view(np.int64)),
-                 pa.array(content.astype(np.uint64).view(np.int64)), pa.array(folds.astype(bool))],
-                names=["row_", "start", "count", "name", "content", "folds"])
+                 pa.array(count.astype(np.int32)), pa.array(lead.astype(np.int32)),
+                 pa.array(name.astype(np.uint64).view(np.int64)),
+                 pa.array(content.astype(np.uint64).view(np.int64))],
+                names=["row_", "start", "count", "lead", "name", "content"])
 
     return texts.select("row_", "text").mapInArrow(
-        make, "row_ bigint, start int, count int, name bigint, content bigint, folds boolean")
+        make, "row_ bigint, start int, count int, lead int, name bigint, content bigint")
 
 
 def compared(texts: DataFrame, doubtful: DataFrame, window: int) -> DataFrame:
@@ -105,18 +94,20 @@ def compared(texts: DataFrame, doubtful: DataFrame, window: int) -> DataFrame:
     ``doubtful`` holds one place of each stretch, whose bytes are read there.
     """
     asked = doubtful.groupBy("row_").agg(
-        F.collect_list(F.struct("start", "count", "name", "content")).alias("asked"))
+        F.collect_list(F.struct("start", "count", "lead", "name", "content")).alias("asked"))
+
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
 
     def cut(batches):
         for step in steps(batches):
             rows = []
             for text, asked in zip(step.column(0), step.column(1).to_pylist()):
                 data = text.as_py().encode()
-                rows += [(a["name"], a["content"],
+                rows += [(a["name"], a["content"], a["lead"],
                           data[a["start"]:a["start"] + a["count"] + window - 1]) for a in asked]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))],
-                names=["name", "content", "bytes"])
+                [pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                names=["name", "content", "lead", "bytes"])
 
     def compare(batches):
         held, size = [], 0
@@ -126,12 +117,12 @@ def compared(texts: DataFrame, doubtful: DataFrame, window: int) -> DataFrame:
                     yield table_of(held)
                     held, size = [], 0
                 held.append(row)
-                size += len(row[2])
+                size += len(row[3])
         if held:
             yield table_of(held)
 
     def table_of(held):
-        string, start = repeated_starts([np.frombuffer(x[2], np.uint8) for x in held], window)
+        string, start = repeated_starts([x[3] for x in held], [x[2] % BLOCK for x in held], window)
         order = np.lexsort((start, string))
         string, start = string[order], start[order].astype("<i4")
         which, first = np.unique(string, return_index=True)
@@ -142,7 +133,7 @@ def compared(texts: DataFrame, doubtful: DataFrame, window: int) -> DataFrame:
             names=["name", "content", "starts"])
 
     parts = texts.join(asked, "row_").select("text", "asked").mapInArrow(
-        cut, "name bigint, content bigint, bytes binary")
+        cut, "name bigint, content bigint, lead int, bytes binary")
     return parts.repartition(shuffle_partitions(texts.sparkSession), "name").sortWithinPartitions(
         "name").mapInArrow(compare, "name bigint, content bigint, starts binary")
 
@@ -155,14 +146,11 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """
     named = stored(named_stretches(texts, window), "stretches")
     kinds = named.groupBy("name", "content").agg(
-        F.count("*").alias("copies"), F.max("folds").alias("folds"),
-        F.min(F.struct("row_", "start", "count")).alias("at"))
-    names = kinds.groupBy("name").agg(F.count("*").alias("contents"), F.max("folds").alias("any_folds"),
-                                      F.sum("copies").alias("all_copies"))
-    names = names.where("all_copies > 1 or any_folds")
-    kinds = stored(kinds.join(names, "name").select(
+        F.count("*").alias("copies"), F.min(F.struct("row_", "start", "count", "lead")).alias("at"))
+    names = kinds.groupBy("name").agg(F.count("*").alias("contents"), F.sum("copies").alias("all"))
+    kinds = stored(kinds.join(names.where("all > 1"), "name").select(
         "name", "content", "at", (F.col("copies") > 1).alias("whole"),
-        (F.col("any_folds") | (F.col("contents") > 1)).alias("doubtful")), "kinds")
+        (F.col("contents") > 1).alias("doubtful")), "kinds")
     partly = compared(texts, kinds.where("doubtful").select("name", "content", "at.*"), window)
     known = kinds.where("whole").select("name", "content", F.lit(None).cast("binary").alias("starts"))
     single = kinds.where("not whole").select("name", "content")

@@ -17,47 +17,46 @@ import numpy as np
 
 # Suffixes up to which the columns of the table stay in memory.
 MEMORY_SUFFIXES = 1 << 24
+KINDS = {"symbol": np.uint32, "prefix": np.int32, "string": np.int32, "length": np.int32}
 
 
 class Columns:
-    """The table of sorted suffixes: symbol before, common prefix, string, length."""
+    """Makes the columns of each round: symbol before, common prefix, string, length."""
 
-    KINDS = {"symbol": np.int16, "prefix": np.int32, "string": np.int32, "length": np.int32}
-
-    def __init__(self, size: int, memory: int, folder: str):
-        self.size = size
-        self.in_files = size > memory
-        self.folder = folder
-        self.turn = 0
+    def __init__(self, in_files: bool, folder: str, symbols: int):
+        self.in_files, self.folder, self.turn = in_files, folder, 0
+        # Short symbols sort in linear time.
+        self.kinds = KINDS | ({"symbol": np.uint16} if symbols < 1 << 16 else {})
 
     def fresh(self, n: int) -> dict[str, np.ndarray]:
         if not self.in_files:
-            return {k: np.empty(n, t) for k, t in self.KINDS.items()}
+            return {k: np.empty(n, t) for k, t in self.kinds.items()}
         self.turn ^= 1
         return {k: np.memmap(os.path.join(self.folder, f"{k}-{self.turn}"), t, "w+", shape=n)
-                for k, t in self.KINDS.items()}
+                for k, t in self.kinds.items()}
 
 
 def sorted_suffixes(strings: list[np.ndarray], memory: int = MEMORY_SUFFIXES) -> dict:
     """All suffixes of ``strings`` in order, as columns ``string``, ``length``,
-    ``prefix`` (bytes in common with the suffix before) and ``symbol`` (the byte
-    in front of the suffix, -1 at the start of its string).
+    ``prefix`` (symbols in common with the suffix before) and ``symbol`` (the one
+    in front of the suffix, 0 at the start of its string).
 
-    Ends of strings differ from each other and from every byte.
+    Strings hold positive numbers.  Their ends differ from each other and from
+    every symbol.
     """
+    size = sum(map(len, strings)) + len(strings)
+    data = np.concatenate([np.zeros(0, np.int64), *strings])
     with tempfile.TemporaryDirectory() as folder:
-        return _build(strings, Columns(sum(map(len, strings)) + len(strings), memory, folder))
+        columns = Columns(size > memory, folder, int(data.max(initial=0)))
+        return _build(data, np.array([len(s) for s in strings], np.int64), columns)
 
 
-def _build(strings: list[np.ndarray], columns: Columns) -> dict:
-    count = len(strings)
-    sizes = np.array([len(s) for s in strings], np.int64)
-    ends = np.cumsum(sizes)
-    data = np.concatenate([np.zeros(0, np.uint8), *strings]).astype(np.int16)
+def _build(data: np.ndarray, sizes: np.ndarray, columns: Columns) -> dict:
+    count, ends = len(sizes), np.cumsum(sizes)
 
     def before(string: np.ndarray, length: int) -> np.ndarray:
-        """The byte in front of each string's suffix of that length."""
-        found = np.full(len(string), -1, np.int16)
+        """The symbol in front of each string's suffix of that length."""
+        found = np.zeros(len(string), columns.kinds["symbol"])
         inside = sizes[string] > length
         found[inside] = data[ends[string[inside]] - length - 1]
         return found
@@ -69,8 +68,8 @@ def _build(strings: list[np.ndarray], columns: Columns) -> dict:
     newest = np.ones(count, bool)
     for length in range(1, int(sizes.max(initial=0)) + 1):
         # Suffixes that begin with a symbol stand in the order of what follows it.
-        source = np.argsort((table["symbol"] + 1).astype(np.uint16), kind="stable")
-        source = source[np.searchsorted(table["symbol"][source], 0):]
+        source = np.argsort(table["symbol"], kind="stable")
+        source = source[np.count_nonzero(table["symbol"] == 0):]
         place = count + np.flatnonzero(newest[source])
         size = count + len(source)
         string = table["string"][source[place - count]]
@@ -95,12 +94,47 @@ def _build(strings: list[np.ndarray], columns: Columns) -> dict:
     return {k: np.array(v) for k, v in table.items()}
 
 
-def repeated_starts(strings: list[np.ndarray], size: int,
+BLOCK = 8
+
+
+def repeated_starts(strings: list[bytes], leads: list[int], size: int,
                     memory: int = MEMORY_SUFFIXES) -> tuple[np.ndarray, np.ndarray]:
-    """(string, start) of every run of ``size`` bytes that also stands elsewhere."""
-    table = sorted_suffixes(strings, memory)
-    shared = np.append(table["prefix"] >= size, False)
-    found = np.flatnonzero(shared[:-1] | shared[1:])
-    string = table["string"][found]
+    """(string, start) of every run of ``size`` bytes that also stands in another string.
+
+    Runs can only be equal where they lie alike to the grid of eight-byte blocks
+    that begins ``leads[i]`` bytes into string ``i``.  The blocks are the symbols
+    of the suffix table.  Suffixes that have all whole blocks of a run in common
+    then differ at most in the bytes before and after them, under two blocks in all.
+    """
+    whole = (size - BLOCK + 1) // BLOCK
+    blocks = [np.frombuffer(s, "<u8", (len(s) - a) // BLOCK, a) for s, a in zip(strings, leads)]
+    counts = np.array([len(b) for b in blocks], np.int64)
+    _, symbols = np.unique(np.concatenate([np.zeros(0, np.uint64), *blocks]), return_inverse=True)
+    table = sorted_suffixes(np.split(symbols + 1, np.cumsum(counts)[:-1]), memory)
+    group = np.cumsum(table["prefix"] < whole)
+    shared = np.bincount(group)[group] > 1
+    string, group = table["string"][shared], group[shared]
+    data = np.frombuffer(b"".join(strings), np.uint8)
     sizes = np.array([len(s) for s in strings], np.int64)
-    return string, sizes[string] - table["length"][found]
+    first = np.cumsum(sizes) - sizes
+    start = np.array(leads, np.int64)[string] + (counts[string] - table["length"][shared]) * BLOCK
+    found_string, found_start = [string[:0]], [start[:0]]
+    for before in range(BLOCK):
+        begin = start - before
+        fits = np.flatnonzero((begin >= 0) & (begin + size <= sizes[string]))
+        at = first[string[fits]] + begin[fits]
+        edge = np.zeros(len(fits), np.uint64)
+        edges = np.zeros(len(fits), np.uint64)
+        for n, place in enumerate([*range(before), *range(before + whole * BLOCK, size)]):
+            if n < BLOCK:
+                edge = edge << np.uint64(8) | data[at + place]
+            else:
+                edges = edges << np.uint64(8) | data[at + place]
+        order = np.lexsort((edges, edge, group[fits]))
+        keys = np.stack([group[fits].astype(np.uint64), edge, edges])[:, order]
+        equal = np.zeros(len(order) + 1, bool)
+        equal[1:-1] = (keys[:, 1:] == keys[:, :-1]).all(0)
+        twice = order[equal[:-1] | equal[1:]]
+        found_string.append(string[fits[twice]])
+        found_start.append(begin[fits[twice]])
+    return np.concatenate(found_string), np.concatenate(found_start)
