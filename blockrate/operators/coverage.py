@@ -93,7 +93,7 @@ def clamped_unserved_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def empty_block_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
     """Default coverage values of census blocks that no offer names."""
-    offer_blocks = load_offers(spark, base_dir).select(*BLOCK_KEY)
+    offer_blocks = load_offers(spark, base_dir).select(*BLOCK_KEY).distinct()
     empty = census_keys(read_census_blocks(spark, base_dir)).join(
         offer_blocks, list(BLOCK_KEY), "left_anti"
     )
@@ -134,11 +134,11 @@ def offers_outside_census(spark: SparkSession, base_dir: str) -> DataFrame:
     """Filed blocks the census of their state lacks, as dropped by the census join."""
     rows = load_offers(spark, base_dir)
     census = census_keys(read_census_blocks(spark, base_dir)).select(*BLOCK_KEY)
-    missing = rows.join(census, list(BLOCK_KEY), "left_anti")
-    return missing.groupBy(*BLOCK_KEY).agg(
-        F.count("*").cast("bigint").alias("offer_rows"),
-        F.countDistinct("location_id").cast("bigint").alias("locations"),
-    ).withColumn("other_state", ~F.col("block_geoid").startswith(F.col("state_fips")))
+    blocks = rows.groupBy(*BLOCK_KEY, "location_id").count().groupBy(*BLOCK_KEY).agg(
+        F.sum("count").cast("bigint").alias("offer_rows"),
+        F.count("location_id").cast("bigint").alias("locations"),
+    )
+    return blocks.join(census, list(BLOCK_KEY), "left_anti").withColumn("other_state", ~F.col("block_geoid").startswith(F.col("state_fips")))
 
 
 def top_unserved(values: DataFrame, k: int = 10) -> DataFrame:

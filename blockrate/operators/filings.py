@@ -81,9 +81,8 @@ def select_states(
     states = expand_state_selectors(list(selectors))
     fips = [f for _, f in states]
     rows = filing_rows(read_availability(spark, base_dir)).where(F.col("state_fips").isin(fips))
-    abbr_of = F.create_map(*[x for a, f in states for x in (F.lit(f), F.lit(a))])
-    return rows.groupBy("state_fips").agg(F.count("*").cast("bigint").alias("offer_rows")).select(
-        abbr_of[F.col("state_fips")].alias("state_abbr"), "state_fips", "offer_rows")
+    return rows.groupBy("state_abbr", "state_fips").agg(
+        F.count("*").cast("bigint").alias("offer_rows"))
 
 
 def normalize_block_geoid(spark: SparkSession, base_dir: str) -> DataFrame:

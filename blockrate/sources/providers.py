@@ -53,20 +53,25 @@ def _clean(providers: DataFrame) -> DataFrame:
     )
 
 
+def _latest_file(with_key: DataFrame) -> DataFrame:
+    """Lines of the file with the greatest ``_key``; of several, the last by name."""
+    best = one_row(with_key.agg(F.max(F.struct("_key", "provider_file")).alias("_best")))
+    return _clean(with_key.join(best, F.col("provider_file") == F.col("_best.provider_file")).drop(
+        "_key", "_best"))
+
+
 def latest_by_text(providers: DataFrame) -> DataFrame:
     """Lines of the provider list whose suffix sorts last as text."""
     with_key = providers.withColumn("_key", file_suffix()).where(
         F.col("provider_file").rlike(PROVIDER_FILE_REGEX))
-    best = one_row(with_key.agg(F.max("_key").alias("_best")))
-    return _clean(with_key.join(best, F.col("_key") == F.col("_best")).drop("_key", "_best"))
+    return _latest_file(with_key)
 
 
 def latest_by_date(providers: DataFrame) -> DataFrame:
     """Lines of the provider list whose suffix is the latest calendar date."""
     with_key = providers.withColumn("_key", suffix_date_key(file_suffix())).where(
         F.col("_key").isNotNull())
-    best = one_row(with_key.agg(F.max("_key").alias("_best")))
-    return _clean(with_key.join(best, F.col("_key") == F.col("_best")).drop("_key", "_best"))
+    return _latest_file(with_key)
 
 
 def dedup_lines(lines: DataFrame) -> DataFrame:

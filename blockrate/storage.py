@@ -7,17 +7,35 @@ Arrow's file systems resolve them the same way on the driver and executors.
 from __future__ import annotations
 
 import posixpath
+import re
 
 from pyarrow import fs as pafs
 
 
 def fs_for(path: str):
     """(file system, path inside it) for a local path or URI."""
-    if "://" in path or path.startswith("file:"):
+    if path.startswith("file:"):
+        return pafs.LocalFileSystem(), re.sub("^file:/+", "/", path)
+    path = re.sub("^s3[an]://", "s3://", path)
+    if "://" in path:
         return pafs.FileSystem.from_uri(path)
     return pafs.LocalFileSystem(), path
 
 
+def qualified(spark, path: str) -> str:
+    """``path`` as Spark resolves it, with the scheme of its file system."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(place).toString()
+
+
+def is_folder(spark, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def write_marker(folder: str, name: str) -> None:
     """Create an empty marker file ``<folder>/<name>``."""
     fs, root = fs_for(folder)

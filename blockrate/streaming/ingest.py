@@ -30,6 +30,7 @@ from blockrate.functions.service import (
 )
 from blockrate.functions.sql import BEST_CTE
 from blockrate.session import work_dir
+from blockrate.storage import is_folder
 from blockrate.sources.availability import FILING_SCHEMA, offers
 
 STREAM_SCHEMA = T.StructType(FILING_SCHEMA.fields + [T.StructField("source_file", T.StringType())])
@@ -119,8 +120,11 @@ def streaming_availability_ingest(spark: SparkSession, base_dir: str) -> DataFra
     """Stream the availability table through the ingest and return final counts."""
     run = posixpath.join(work_dir(spark), "ingest", uuid.uuid4().hex)
     table = posixpath.join(run, "block_counts")
-    query = start_ingest(spark, base_dir, table, posixpath.join(run, "checkpoint"),
-                         file_glob="availability.parquet")
+    source = posixpath.join(base_dir, "availability.parquet")
+    # Spark writes a table as a folder of part files; a single file is picked by name.
+    folder, files = (source, "*.parquet") if is_folder(spark, source) else (
+        base_dir, "availability.parquet")
+    query = start_ingest(spark, folder, table, posixpath.join(run, "checkpoint"), file_glob=files)
     query.awaitTermination()
     return current_block_counts(spark, table)
 
