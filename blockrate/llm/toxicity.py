@@ -15,6 +15,7 @@ documents is fitted on labelled documents.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -62,9 +63,17 @@ alleged sagte sagt behauptete schrieb dit disait écrit déclaré dijo dice escr
 SYMBOLS = {**{w: "n" for w in NEGATIONS}, **{w: "r" for w in REPORTS},
            **{w: "t" for w in TARGETS}, **{w: "k" for w in THREATS}, **{w: "i" for w in INSULTS}}
 # A clause ends at a full stop, a question or exclamation mark, a semicolon or a line's end.
-MATCH = re.compile(
-    r"(?<!\w)(?:" + "|".join(sorted(map(re.escape, SYMBOLS), key=len, reverse=True))
-    + r")(?!\w)|[.!?;\n]")
+CLAUSE_ENDS = ".!?;\n"
+# Labelled documents that insulting word stems are learned from, at most.
+STEM_DOCUMENTS = 5000
+STEM_LETTERS = 4
+
+
+def matcher(stems: tuple[str, ...] = ()) -> re.Pattern:
+    """Finds listed words, words that begin with a learned stem, and clause ends."""
+    listed = "|".join(sorted(map(re.escape, SYMBOLS), key=len, reverse=True))
+    learned = "".join(rf"|(?<!\w)(?:{'|'.join(map(re.escape, stems))})\w*" for _ in stems[:1])
+    return re.compile(rf"(?<!\w)(?:{listed})(?!\w){learned}|[{CLAUSE_ENDS}]")
 
 # A transducer: its start state and (state, read) -> (next state, written).  A pair
 # that is not listed keeps the state and writes what it read.
@@ -79,8 +88,9 @@ TARGET = ("open", {
     ("aimed", "i"): ("aimed", "I"), ("aimed", "k"): ("aimed", "K")})
 
 # What a written symbol adds to the score of its clause: an insult, an aimed
-# insult, a threat, an aimed threat, something denied, something reported.
-WEIGHTS = {"i": 1.0, "I": 1.25, "k": 0.25, "K": 1.5, "d": 0.25, "q": 0.75}
+# insult, a threat, an aimed threat, something denied, something reported, a word
+# of a learned stem.
+WEIGHTS = {"l": 0.5, "i": 1.0, "I": 1.25, "k": 0.25, "K": 1.5, "d": 0.25, "q": 0.75}
 # Scores of a document from which one more step of the fitted curve counts.
 LEVELS = (0.25, 0.75, 1.5, 2.5, 4.0)
 
@@ -91,7 +101,7 @@ def compose(*machines):
     states = [sorted({m[0]} | {s for s, _ in m[1]} | {s for s, _ in m[1].values()})
               for m in machines]
     table = {}
-    for state, read in product(product(*states), "nrtki"):
+    for state, read in product(product(*states), "nrtkil"):
         written, reached = read, []
         for own, (_, moves) in zip(state, machines):
             own, written = moves.get((own, written), (own, written))
@@ -103,13 +113,13 @@ def compose(*machines):
 GRAMMAR = compose(NEGATION, REPORTED_SPEECH, TARGET)
 
 
-def clause_scores(text: str) -> list[float]:
+def clause_scores(text: str, match: re.Pattern = matcher()) -> list[float]:
     """The scores of the clauses in which the grammar matches something."""
     start, table = GRAMMAR
     scores, state, score = [], start, 0.0
-    for word in MATCH.findall(text.lower()):
-        symbol = SYMBOLS.get(word)
-        if symbol is None:
+    for word in match.findall(text.lower()):
+        symbol = SYMBOLS.get(word, "l")
+        if word in CLAUSE_ENDS:
             if score:
                 scores.append(score)
             state, score = start, 0.0
@@ -119,12 +129,26 @@ def clause_scores(text: str) -> list[float]:
     return [*scores, score] if score else scores
 
 
+def insulting_stems(texts: list[tuple[str, int]]) -> tuple[str, ...]:
+    """Beginnings of words that pile up in toxic texts without a listed insult.
+
+    A stem counts for a text in which three words begin with it.  It is learned
+    if five toxic texts have it and at most a third as many others.
+    """
+    found = {0: Counter(), 1: Counter()}
+    for text, toxic in texts:
+        if not clause_scores(text):
+            words = Counter(w[:STEM_LETTERS] for w in re.findall(r"[^\W\d_]{5,}", text.lower()))
+            found[int(toxic > 0)].update(stem for stem, n in words.items() if n >= 3)
+    return tuple(sorted(s for s, n in found[1].items() if n >= 5 and n >= 3 * found[0][s]))
+
+
 def held_out() -> F.Column:
     """True for the documents whose labels are never learned from."""
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
 
 
-def match_texts(docs: DataFrame) -> DataFrame:
+def match_texts(docs: DataFrame, stems: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` with ``strength``, the sum of all clause scores of the whole text.
 
     It is 0 for null and empty texts.  An earlier column of that name goes.
@@ -133,11 +157,12 @@ def match_texts(docs: DataFrame) -> DataFrame:
     columns = docs.columns
 
     def match(batches):
+        pattern = matcher(stems)
         for step in steps(batches):
             texts = step.column("text").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
                 [*(step.column(c) for c in columns),
-                 pa.array([sum(clause_scores(t)) if t else 0.0 for t in texts], pa.float64())],
+                 pa.array([sum(clause_scores(t, pattern)) if t else 0.0 for t in texts], pa.float64())],
                 names=[*columns, "strength"])
 
     return docs.mapInArrow(match, docs.select("*", F.lit(0.0).alias("strength")).schema)
@@ -185,9 +210,12 @@ def score_toxicity(matched: DataFrame, curve: list[float]) -> DataFrame:
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of every document; null and empty texts match nothing."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    matched = match_texts(docs).drop("text")
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
+    sample = docs.where(~held_out()).join(labels.where("toxic is not null"), "doc_id").where(
+        "text is not null").orderBy(F.xxhash64("doc_id")).limit(STEM_DOCUMENTS)
+    stems = insulting_stems([(r.text, r.toxic) for r in sample.select("text", "toxic").collect()])
+    matched = match_texts(docs, stems).drop("text")
     learned = match_texts(docs.where(~held_out()).join(
-        labels.select("doc_id").distinct(), "doc_id", "left_semi")).drop("text")
+        labels.select("doc_id").distinct(), "doc_id", "left_semi"), stems).drop("text")
     scored = score_toxicity(matched, fitted_curve(learned, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")

@@ -237,3 +237,10 @@ OPERATORS = {
 def test_odd_and_empty_tables(odd, name):
     assert OPERATORS[name](odd).count() == odd.count()
     assert OPERATORS[name](odd.limit(0)).count() == 0
+
+
+def test_stems_are_learned_from_labels():
+    toxic = [("zorgla zorgli zorglo at last", 1)] * 6
+    stems = toxicity.insulting_stems(toxic + [("plainly plainer plainest words", i % 2) for i in range(12)])
+    assert stems == ("zorg",)
+    assert toxicity.clause_scores("A zorglu. Fine!", toxicity.matcher(stems)) == [0.5]
