@@ -8,17 +8,21 @@ only those are posted; a pair that nothing else shares is skipped.
 
 Sets that are equal count once.  Of a large group of near copies not all pairs
 are tried.  All sets of a posting list are first compared with its hub, the one
-that the others were most likely made from.  Two sets that are not in one group
-after that can still be linked if what each has in common with the hub leaves
-room for it, or if they share a shingle that the hub lacks.  Only such pairs are
-compared with each other.  Every link is confirmed on the full sets.
+that the others were most likely made from.  What most of them have in common
+makes up the group's centre, and each set is reduced to the shingles in which it
+differs from the centre.  Two sets that differ little from it are linked for
+certain; one star around the nearest set holds all such links.  Any other linked
+pair must share some of its differences, the more the further it is from the
+centre.  Only pairs that meet early enough in their rarest differences are
+compared, and every link of theirs is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +35,6 @@ COORDINATES = 32
 MATCHES = 16
 # Links join sets whose intersection is this share, in percent, of their union.
 RESEMBLANCE = 85
-# Sizes of sets that count as alike when partners are looked up, as a ratio.
-SIZE_STEP = 0.01
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 62, COORDINATES, dtype=np.uint64) * 2 + 1
 
@@ -71,14 +73,17 @@ def signatures(docs: DataFrame) -> DataFrame:
         sign, "doc_id bigint, n_shingles bigint, node bigint, signature array<int>")
 
 
-def postings(signed: DataFrame) -> DataFrame:
-    """``(key, node, central)`` for the rarest keys of each distinct set, without lone keys.
+def postings(signed: DataFrame, resemblance: int = RESEMBLANCE) -> DataFrame:
+    """``(key, level, node, central)`` for the rarest keys of each distinct set, without lone keys.
 
     ``central`` adds up how many sets share each of the set's keys: among edited
     copies of one text it is highest for the text that they were made from.
+    Linked sets are of like size: each set stands at two neighbouring levels of
+    size, and two linked ones have a level in common.
     """
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(
-        F.first("signature").alias("signature"))
+        F.first("signature").alias("signature"), F.first("n_shingles").alias("size"))
+    level = F.floor(F.log("size") / max(math.log(100 / resemblance), 0.01) * (1 - 1e-9))
     posted = nodes.select("node", F.posexplode("signature")).select(
         "node", (F.shiftleft(F.col("pos").cast("long"), 32)
                  + F.col("col").cast("long")).alias("key"))
@@ -88,8 +93,10 @@ def postings(signed: DataFrame) -> DataFrame:
         F.sum("count").alias("central"))
     # Lone keys are the rarest and take their part of the prefix.
     prefix = F.expr(f"slice(keys, 1, size(keys) - {MATCHES - 1})")
-    return by_node.where(F.size("keys") >= MATCHES).select(
-        "node", "central", F.explode(prefix).alias("k")).select("k.key", "node", "central")
+    rarest = by_node.where(F.size("keys") >= MATCHES).select(
+        "node", "central", F.explode(prefix).alias("k"))
+    levels = nodes.select("node", F.explode(F.array(level, level + 1)).alias("level"))
+    return rarest.join(levels, "node").select("k.key", "level", "node", "central")
 
 
 def full_sets(docs: DataFrame, signed: DataFrame, posted: DataFrame) -> DataFrame:
@@ -127,77 +134,92 @@ def confirmed(pairs: DataFrame, sets: DataFrame, resemblance: int) -> DataFrame:
 
 
 def against_hubs(pairs: DataFrame, sets: DataFrame, resemblance: int) -> DataFrame:
-    """What each ``node`` has in common with its ``hub``, and the shingles it adds."""
+    """Whether each ``node`` is linked with its ``hub``, and the shingles only one of them has."""
 
     def compare(batches):
         for batch in batches:
-            both, linked, added = [], [], []
+            sizes, linked, differs = [], [], []
             for a, b in zip(batch.column("own"), batch.column("central")):
                 x = np.frombuffer(a.as_buffer(), np.uint64)
                 y = np.frombuffer(b.as_buffer(), np.uint64)
-                common = np.isin(x, y, assume_unique=True)
-                both.append(int(common.sum()))
-                linked.append(100 * both[-1] >= resemblance * (len(x) + len(y) - both[-1]))
-                added.append(x[~common].view(np.int64))
-            sizes = pc.binary_length(batch.column("own")).to_numpy() // 8
+                apart = np.setxor1d(x, y, assume_unique=True)
+                sizes.append(len(x))
+                linked.append((100 + resemblance) * len(apart)
+                              <= (100 - resemblance) * (len(x) + len(y)))
+                differs.append(apart.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [*batch.select(["node", "hub"]).columns, pa.array(sizes.astype(np.int64)),
-                 pa.array(both, pa.int64()), pa.array(linked, pa.bool_()),
-                 pa.array(added, pa.list_(pa.int64()))],
-                names=["node", "hub", "size", "both", "linked", "added"])
+                [*batch.select(["node", "hub"]).columns, pa.array(sizes, pa.int64()),
+                 pa.array(linked, pa.bool_()), pa.array(differs, pa.list_(pa.int64()))],
+                names=["node", "hub", "size", "linked", "differs"])
 
     own, central = sets.toDF("node", "own"), sets.toDF("hub", "central")
     return pairs.join(own, "node").join(central, "hub").mapInArrow(
-        compare, "node bigint, hub bigint, size bigint, both bigint, linked boolean, "
-                 "added array<bigint>")
-
-
-def _size_step(size: F.Column) -> F.Column:
-    return F.floor(F.log(size) / SIZE_STEP)
-
-
-def remaining_pairs(met: DataFrame, groups: DataFrame, resemblance: int) -> DataFrame:
-    """Pairs (a, b) of different groups that a comparison with their hub leaves open."""
-    share = resemblance / 100
-    placed = met.join(groups, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    facts = F.struct("node", "component", "size", "both")
-    # Without a common shingle outside the hub, the other set is this large at most.
-    most = F.col("both") * (1 + 1 / share) - F.col("size")
-    least = F.col("size") * share
-    open_sets = placed.where("not linked").where(most >= least).select(
-        "hub", F.explode(F.sequence(_size_step(least), _size_step(most))).alias("at"), facts.alias("x"))
-    alike = open_sets.join(placed.select("hub", _size_step(F.col("size")).alias("at"), facts.alias("y")),
-                           ["hub", "at"])
-    common = F.least("x.both", "y.both")
-    roomy = alike.where("x.component != y.component").where(
-        common >= share * (F.col("x.size") + F.col("y.size") - common) - 1e-6)
-    added = placed.select("hub", "node", F.explode("added").alias("shingle"))
-    shared = added.groupBy("hub", "shingle").count().where("count > 1")
-    added = added.join(shared, ["hub", "shingle"]).groupBy("hub", "node").agg(
+        compare, "node bigint, hub bigint, size bigint, linked boolean, differs array<bigint>")
+
+
+def around_centres(met: DataFrame, resemblance: int) -> DataFrame:
+    """``hub, node, size, slack, keys``: each set by its differences from the group's centre.
+
+    The centre is the hub, changed wherever most sets of the group differ from it.
+    Sets x and y are linked if they differ in at most (100 - r) / (100 + r) of the
+    sum of their sizes, r being the resemblance.  ``slack`` is a set's part of that
+    bound less its own differences, times 100 + r: a sum of 0 or more proves a link.
+    ``keys`` holds the differences that another set shares, the rarest first.
+    """
+    counts = met.select("hub", F.explode("differs").alias("shingle")).groupBy(
+        "hub", "shingle").count().join(met.groupBy("hub").agg(F.count("*").alias("n")), "hub")
+    # Fewer than two such shingles for each one in which a set differs on average.
+    usual = counts.where("2 * count > n").groupBy("hub").agg(
+        F.collect_list("shingle").alias("usual"))
+    placed = met.join(usual, "hub", "left").withColumn("differs", F.when(
+        F.col("usual").isNull(), F.col("differs")).otherwise(F.concat(
+            F.array_except("differs", "usual"), F.array_except("usual", "differs"))))
+    shared = counts.select("hub", "shingle", F.when(
+        F.expr("2 * count > n"), F.expr("n - count")).otherwise(F.col("count")).alias("count")).where(
+        "count > 1")
+    keys = placed.select("hub", "node", F.explode("differs").alias("shingle")).join(
+        shared, ["hub", "shingle"]).groupBy("hub", "node").agg(
         F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("keys"))
-    # A linked pair has so many of them in common that it meets in the rarest ones.
-    needed = F.greatest(F.ceil(least - 1e-6) - F.col("both"), F.lit(1))
-    posted = added.join(placed, ["hub", "node"]).withColumn(
-        "prefix", (F.size("keys") - needed + 1).cast("int")).where("prefix > 0").select(
-        "hub", F.explode(F.slice("keys", F.lit(1), F.col("prefix"))).alias("key"),
-        facts.alias("x"), "linked").select("hub", "key.shingle", "x", "linked")
-    beyond = posted.where("not linked").drop("linked").join(
-        posted.select("hub", "shingle", F.col("x").alias("y")), ["hub", "shingle"]).where(
-        "x.component != y.component").where(
-        F.least("x.size", "y.size") >= share * F.greatest("x.size", "y.size"))
-    pair = F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
-    return roomy.select(*pair).union(beyond.select(*pair)).distinct()
+    slack = (100 - resemblance) * F.col("size") - (100 + resemblance) * F.size("differs")
+    return placed.select("hub", "node", "size", slack.alias("slack")).join(
+        keys, ["hub", "node"], "left")
+
+
+def certain_links(placed: DataFrame) -> DataFrame:
+    """Links (a, b) that the distance from the centre proves, as stars around the nearest set."""
+    nearest = placed.groupBy("hub").agg(F.max(F.struct("slack", "node")).alias("best"))
+    return placed.join(nearest, "hub").where("slack + best.slack >= 0 and node != best.node").select(
+        F.col("node").alias("a"), F.col("best.node").alias("b"))
+
+
+def remaining_pairs(placed: DataFrame, groups: DataFrame, resemblance: int) -> DataFrame:
+    """Pairs (a, b) of different groups that may share enough of their differences."""
+    both = 100 + resemblance
+    # ``rest`` counts the shared differences from this one on.  A partner is at most
+    # 100 / r times as large, so a set far from the centre needs many in common.
+    posted = placed.where("keys is not null").join(groups, "node", "left").select(
+        "hub", "node", "slack", "size", F.coalesce("component", "node").alias("component"),
+        F.size("keys").alias("n_keys"), F.posexplode("keys").alias("at", "key")).select(
+        "hub", "key.shingle", "size", F.struct(
+            "node", "component", "slack", (F.col("n_keys") - F.col("at")).alias("rest")).alias("x"))
+    posted = posted.where(resemblance * (both * F.col("x.rest") + F.col("x.slack"))
+                          + 100 * (100 - resemblance) * F.col("size") >= 0).drop("size")
+    met = posted.join(posted.withColumnRenamed("x", "y"), ["hub", "shingle"]).where(
+        "x.node < y.node and x.component != y.component").where(
+        2 * both * F.least("x.rest", "y.rest") + F.col("x.slack") + F.col("y.slack") >= 0)
+    return met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
 def linked_groups(posted: DataFrame, sets: DataFrame, resemblance: int) -> DataFrame:
     """``(node, component)`` of the sets that have a link."""
     rank = F.struct(-F.col("central"), "node")
-    hubs = posted.groupBy("key").agg(F.min_by("node", rank).alias("hub"))
-    pairs = posted.join(hubs, "key").where("node != hub").select("node", "hub").distinct()
+    hubs = posted.groupBy("key", "level").agg(F.min_by("node", rank).alias("hub"))
+    pairs = posted.join(hubs, ["key", "level"]).where("node != hub").select("node", "hub").distinct()
     met = stored(against_hubs(pairs, sets, resemblance), "met")
-    links = met.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    others = stored(remaining_pairs(met, components(links), resemblance), "pairs")
+    placed = stored(around_centres(met, resemblance), "placed")
+    links = met.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")).union(
+        certain_links(placed))
+    others = stored(remaining_pairs(placed, components(links), resemblance), "pairs")
     return components(links.union(stored(confirmed(others, sets, resemblance), "links")))
 
 
@@ -210,7 +232,7 @@ def near_duplicate_groups(docs: DataFrame, resemblance: int = RESEMBLANCE) -> Da
     """
     docs = docs.select("doc_id", "text")
     signed = stored(signatures(docs), "signatures")
-    posted = stored(postings(signed), "postings")
+    posted = stored(postings(signed, resemblance), "postings")
     groups = None
     if not posted.isEmpty():
         groups = linked_groups(posted, stored(full_sets(docs, signed, posted), "sets"), resemblance)
