@@ -80,7 +80,7 @@ def select_states(
     """Filing rows of the selected states, counted per state."""
     states = expand_state_selectors(list(selectors))
     fips = [f for _, f in states]
-    rows = filing_rows(read_availability(spark, base_dir)).where(F.col("state_fips").isin(fips))
+    rows = filing_rows(read_availability(spark, base_dir), fips)
     return rows.groupBy("state_abbr", "state_fips").agg(
         F.count("*").cast("bigint").alias("offer_rows"))
 

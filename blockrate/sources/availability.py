@@ -10,7 +10,10 @@ not its ``state_usps`` column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,11 +112,21 @@ def _with_facts_per_row(rows: DataFrame) -> DataFrame:
     )
 
 
-def filing_rows(raw: DataFrame) -> DataFrame:
+def _path_ranges(facts: list[Row]) -> Column:
+    """One range of paths per state: a filter that the scan can prune row groups by."""
+    paths: dict[str, list[str]] = {}
+    for fact in facts:
+        paths.setdefault(fact.state_fips, []).append(fact.source_file)
+    ranges = [F.col("source_file").between(min(p), max(p)) for p in paths.values()]
+    return reduce(or_, ranges, F.lit(False))
+
+
+def filing_rows(raw: DataFrame, state_fips: list[str] | None = None) -> DataFrame:
     """Rows of correctly named files, with state and file facts from the path.
 
     Adds ``state_fips``, ``state_abbr``, ``state_name`` (directory name as
-    written), ``file_tech`` and ``file_format``.  Repeated rows stay.
+    written), ``file_tech`` and ``file_format``.  Repeated rows stay.  With
+    ``state_fips``, only rows of these states are read.
 
     The path rules are evaluated once per input file: the distinct file list
     (one dictionary-encoded column, and no larger than the file listing Spark
@@ -121,20 +134,24 @@ def filing_rows(raw: DataFrame) -> DataFrame:
     joined back as a broadcast dimension, so each row costs one hash probe.
     Beyond the limit, and for streams, the rules are evaluated per row instead.
     """
+    chosen = F.lit(True) if state_fips is None else F.col("state_fips").isin(state_fips)
     if raw.isStreaming:
-        return _with_facts_per_row(raw)
+        return _with_facts_per_row(raw).where(chosen)
     spark = raw.sparkSession
     names = raw.select("source_file").distinct().limit(FILE_LIST_LIMIT + 1).collect()
     if len(names) > FILE_LIST_LIMIT:
-        return _with_facts_per_row(raw)
+        return _with_facts_per_row(raw).where(chosen)
     # Rules run on the small local list, and the facts are rebuilt from plain
     # values, so the optimizer has no path predicate to copy onto the scan.
     listed = _with_facts_per_row(spark.createDataFrame(names, "source_file string"))
-    facts = spark.createDataFrame(listed.collect(), listed.schema)
+    files = listed.where(chosen).collect()
+    facts = spark.createDataFrame(files, listed.schema)
+    if state_fips is not None:
+        raw = raw.where(_path_ranges(files))
     return raw.join(F.broadcast(facts), "source_file")
 
 
-def offers(raw: DataFrame) -> DataFrame:
+def offers(raw: DataFrame, state_fips: list[str] | None = None) -> DataFrame:
     """Normalised offers: filing rows with a padded block id and typed tiers.
 
     Keeps the filing columns (``block_geoid`` padded to 15 characters) and adds
@@ -143,7 +160,7 @@ def offers(raw: DataFrame) -> DataFrame:
     depends on multiplicity call :func:`distinct_offers`.
     """
     return (
-        filing_rows(raw)
+        filing_rows(raw, state_fips)
         .withColumn("block_geoid", pad_geoid("block_geoid"))
         .withColumn("download", F.col("max_advertised_download_speed"))
         .withColumn("upload", F.col("max_advertised_upload_speed"))
@@ -163,6 +180,7 @@ def distinct_offers(offer_rows: DataFrame, columns: list[str] | None = None) ->
     return offer_rows.select(*keep).distinct()
 
 
-def load_offers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Normalised offers of the staged availability table."""
-    return offers(read_availability(spark, base_dir))
+def load_offers(spark: SparkSession, base_dir: str,
+                state_fips: list[str] | None = None) -> DataFrame:
+    """Normalised offers of the staged availability table, of all or the given states."""
+    return offers(read_availability(spark, base_dir), state_fips)

@@ -6,6 +6,7 @@ import pytest
 
 from blockrate.operators.filings import select_states
 from blockrate.plans.layers import run_coverage_layers
+from blockrate.sources import availability
 from blockrate.sources.providers import latest_by_date, latest_by_text
 from blockrate.streaming.ingest import streaming_availability_ingest
 
@@ -24,6 +25,17 @@ def test_unknown_states_select_nothing(spark, data_root):
     assert select_states(spark, os.path.join(data_root, "sf0.001"), ("XX",)).count() == 0
 
 
+def test_state_selection_reaches_the_scan(spark, data_root, monkeypatch):
+    tables = os.path.join(data_root, "sf0.001")
+    selected = select_states(spark, tables, ("AL..CA", "RI"))
+    plan = selected._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(source_file" in plan
+    counts = sorted(map(tuple, selected.collect()))
+    monkeypatch.setattr(availability, "FILE_LIST_LIMIT", 0)
+    assert counts and counts == sorted(
+        map(tuple, select_states(spark, tables, ("AL..CA", "RI")).collect()))
+
+
 def test_stream_reads_a_table_of_part_files(spark, data_root, scratch):
     tables = os.path.join(data_root, "sf0.001")
     spark.read.parquet(f"{tables}/availability.parquet").repartition(3).write.parquet(
