@@ -109,11 +109,15 @@ def empty_block_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def offer_summary(offer_rows: DataFrame) -> DataFrame:
-    """Per block with offers: distinct locations, technology codes and brands."""
+    """Per block with offers: distinct locations, technology codes and brands.
+
+    The few codes and brands of a block are kept as sets, so that only locations
+    need a distinct count and no offer is copied for it.
+    """
     return offer_rows.groupBy(*BLOCK_KEY).agg(
         F.countDistinct("location_id").cast("bigint").alias("offer_locations"),
-        F.countDistinct("technology").cast("int").alias("technologies"),
-        F.countDistinct("brand_name").cast("bigint").alias("brands"),
+        F.size(F.collect_set("technology")).alias("technologies"),
+        F.size(F.collect_set("brand_name")).cast("bigint").alias("brands"),
     )
 
 
