@@ -116,18 +116,21 @@ def provider_footprint(
 ) -> DataFrame:
     """Per state and holding company: locations, blocks and served locations.
 
-    One aggregation computes all three distinct counts; served pairs are the
-    (block, location) pairs of rated offers scoring 2, the others masked null.
+    Offers are reduced to (block, location) pairs with a served flag, set by rated
+    offers scoring 2, then counted per block and per holder with plain counts.
     """
     with_holder = with_holding_company(offer_rows, holders)
     served = F.coalesce(tech_qualifies("technology", policy), F.lit(False)) & (
         service_score("download", "upload", "low_latency_flag", policy) == 2)
-    return with_holder.groupBy("state_fips", "holding_company").agg(
-        F.countDistinct("block_geoid", "location_id").cast("bigint").alias("locations"),
-        F.countDistinct("block_geoid").cast("bigint").alias("blocks"),
-        F.countDistinct(F.when(served, F.col("block_geoid")), F.when(served, F.col("location_id")))
-        .cast("bigint").alias("served_locations"),
-    )
+    key = ["state_fips", "holding_company"]
+    pairs = with_holder.groupBy(*key, "block_geoid", "location_id").agg(F.max(served).alias("served"))
+    located = F.col("block_geoid").isNotNull() & F.col("location_id").isNotNull()
+    blocks = pairs.groupBy(*key, "block_geoid").agg(
+        F.count_if(located).alias("locations"),
+        F.count_if(located & F.col("served")).alias("served_locations"))
+    return blocks.groupBy(*key).agg(
+        F.sum("locations").alias("locations"), F.count("block_geoid").alias("blocks"),
+        F.sum("served_locations").alias("served_locations"))
 
 
 def provider_footprint_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
