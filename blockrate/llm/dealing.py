@@ -108,10 +108,15 @@ def decide(dealt: DataFrame, slices: int, choose) -> DataFrame:
                 marks = np.unpackbits(np.frombuffer(row["marks"], np.uint8), count=len(owner))
                 parts.append(Entries(owner, place.astype(np.int32), hashes, marks.view(bool)))
         if parts:
-            fields = ("owner", "place", "hash", "mark")
-            entries = Entries(*(np.concatenate([getattr(p, f) for p in parts]) for f in fields))
+            order = np.argsort(np.concatenate([p.hash for p in parts]))
+            # One field at a time, so that only one is held twice.
+            sorted_fields = []
+            for field in ("owner", "place", "hash", "mark"):
+                sorted_fields.append(np.concatenate([getattr(p, field) for p in parts])[order])
+                for part in parts:
+                    setattr(part, field, None)
             parts.clear()
-            entries = entries.take(np.argsort(entries.hash))
+            entries = Entries(*sorted_fields)
             chosen = choose(entries)
             yield by_owner(entries.owner[chosen], entries.place[chosen])
 

@@ -15,6 +15,8 @@ from blockrate.llm.tables import text_bytes
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 SHINGLE_WORDS = 5
+# Words hashed at a time, which bounds the memory for sums over their bytes.
+HASHED_WORDS = 1 << 16
 
 _SYMBOLS = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -48,11 +50,17 @@ class Words:
     first: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_SYMBOLS[self.data] * powers(BASE, len(self.data)), out=sums[1:])
-        values = (sums[self.ends] - sums[self.starts]) * powers(
-            INVERSE, len(self.data) + 1)[self.starts]
-        return mixed(values + (self.ends - self.starts).astype(np.uint64))
+        found = np.empty(len(self.starts), np.uint64)
+        for first in range(0, len(found), HASHED_WORDS):
+            run = slice(first, first + HASHED_WORDS)
+            starts, ends = self.starts[run], self.ends[run]
+            data = self.data[starts[0]:ends[-1]]
+            starts, ends = starts - starts[0], ends - starts[0]
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(_SYMBOLS[data] * powers(BASE, len(data)), out=sums[1:])
+            values = (sums[ends] - sums[starts]) * powers(INVERSE, len(data) + 1)[starts]
+            found[run] = mixed(values + (ends - starts).astype(np.uint64))
+        return found
 
 
 def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
