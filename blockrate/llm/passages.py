@@ -14,8 +14,10 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blockrate.llm import dealing
 from blockrate.llm.dealing import Entries
@@ -107,28 +109,37 @@ def later(entries: Entries) -> np.ndarray:
     return chosen
 
 
-def cut(texts: DataFrame) -> DataFrame:
-    """``row_``, the text without the words of its later windows, and their number."""
-
-    def make(batches):
-        for step in steps(batches, "text"):
-            words = words_of(step.column(1))
-            kept, removed = [], []
-            for s, e, found in zip(words.first, words.first[1:], step.column(2).to_pylist()):
-                change = np.zeros(e - s + 1, np.int64)
-                places = np.frombuffer(b"".join(found), "<i4")
-                np.add.at(change, places, 1)
-                np.add.at(change, places + WINDOW, -1)
-                keep = np.flatnonzero(np.cumsum(change[:-1]) == 0) + s
-                kept.append(" ".join(words.data[a:b].tobytes().decode()
-                                     for a, b in zip(words.starts[keep], words.ends[keep])))
-                removed.append(e - s - len(keep))
-            yield pa.RecordBatch.from_arrays(
-                [step.column(0), pa.array(kept, pa.string()), pa.array(removed, pa.int64())],
-                names=["row_", "kept_", "removed_"])
-
-    return texts.select("row_", "text", "places").mapInArrow(
-        make, "row_ bigint, kept_ string, removed_ bigint")
+@F.arrow_udf(T.StructType().add("text", "string").add("removed", "long"))
+def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """Each text without the words of its later windows, and how many those were."""
+    repeats = places.is_valid()
+    changed = pa.RecordBatch.from_arrays(
+        [texts.filter(repeats), places.filter(repeats)], names=["text", "places"])
+    kept, removed = [], []
+    for step in steps([changed]):
+        words = words_of(step.column(0))
+        for s, e, found in zip(words.first, words.first[1:], step.column(1).to_pylist()):
+            change = np.zeros(e - s + 1, np.int64)
+            places = np.frombuffer(b"".join(found), "<i4")
+            np.add.at(change, places, 1)
+            np.add.at(change, places + WINDOW, -1)
+            keep = np.flatnonzero(np.cumsum(change[:-1]) == 0) + s
+            kept.append(" ".join(words.data[a:b].tobytes().decode()
+                                 for a, b in zip(words.starts[keep], words.ends[keep])))
+            removed.append(e - s - len(keep))
+    none = pa.array(np.zeros(len(texts), np.int64))
+    return pa.StructArray.from_arrays(
+        [pc.replace_with_mask(texts, repeats, pa.array(kept, texts.type)),
+         pc.replace_with_mask(none, repeats, pa.array(removed, pa.int64()))],
+        names=["text", "removed"])
+
+
+def in_order(found: DataFrame, rows: DataFrame) -> DataFrame:
+    """``found`` by ``row_``, with ``line`` ascending in the order of ``doc_id``."""
+    ids = rows.select("row_", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("order_")).distinct()
+    return found.withColumnRenamed("owner", "row_").join(ids, "row_").repartitionByRange(
+        shuffle_partitions(rows.sparkSession), "order_", "row_").sortWithinPartitions(
+        "order_", "row_").select("row_", "places", F.monotonically_increasing_id().alias("line"))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -138,25 +149,22 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     row of smaller ``doc_id``, or earlier in the same text.  The other words of
     such a text are joined by single spaces; texts without a repeat stay as they
     are, null included.  Rows without ``doc_id`` stand last, rows that share one
-    in the order of their texts, and wholly equal rows count as one.  An earlier
+    in a fixed order, and wholly equal rows count as one.  An earlier
     column ``n_removed`` goes.
     """
     docs = docs.drop("n_removed")
     rows = docs.withColumn("row_", F.xxhash64("doc_id", "text"))
-    texts = rows.select("row_", "doc_id", "text").where("text is not null")
+    texts = rows.select("row_", "text").where("text is not null")
     slices = dealing.slices_for(texts)
     found = stored(dealing.joined_places(dealing.decide(probes(texts, slices), slices, hits)), "hits")
-    near = texts.join(found, F.col("row_") == F.col("owner")).drop("owner").dropDuplicates(["row_"])
-    ordered = near.withColumn("order_", F.coalesce("doc_id", F.lit(2**63 - 1))).repartitionByRange(
-        shuffle_partitions(docs.sparkSession), "order_", "text").sortWithinPartitions("order_", "text")
-    near = stored(ordered.select(
-        "row_", "text", "places", F.monotonically_increasing_id().alias("line")), "near")
+    lines = stored(in_order(found, rows), "lines")
+    near = texts.join(lines, "row_").dropDuplicates(["row_"])
     repeats = dealing.joined_places(dealing.decide(extended(near, slices), slices, later))
-    changed = cut(near.drop("places").join(repeats, F.col("line") == F.col("owner")))
-    return rows.join(changed, "row_", "left").select(
-        *(F.coalesce("kept_", "text").alias("text") if c == "text" else F.col(c)
-          for c in docs.columns),
-        F.coalesce("removed_", F.lit(0)).alias("n_removed"))
+    repeats = stored(lines.drop("places").join(repeats, F.col("line") == F.col("owner")).select(
+        "row_", "places"), "repeats")
+    done = rows.join(repeats, "row_", "left").withColumn("cut_", cut("text", "places"))
+    return done.select(*(F.col("cut_.text").alias(c) if c == "text" else F.col(c)
+                         for c in docs.columns), F.col("cut_.removed").alias("n_removed"))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
