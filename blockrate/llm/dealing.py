@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Text bytes whose entries meet in one slice, on average.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 DEALT_SCHEMA = ("slice int, owners binary, counts binary, gaps binary, hashes binary, marks binary")
 FOUND_SCHEMA = "owner bigint, places binary"
 
@@ -107,6 +107,8 @@ def decide(dealt: DataFrame, slices: int, choose) -> DataFrame:
                     hashes = hashes.astype(np.uint64) | np.uint64(row["slice"] << 32)
                 marks = np.unpackbits(np.frombuffer(row["marks"], np.uint8), count=len(owner))
                 parts.append(Entries(owner, place.astype(np.int32), hashes, marks.view(bool)))
+            # Only the copied parts stay in memory while they are sorted.
+            del batch
         if parts:
             order = np.argsort(np.concatenate([p.hash for p in parts]))
             # One field at a time, so that only one is held twice.

@@ -26,6 +26,8 @@ from blockrate.llm.words import Words, windows, words_of
 
 BLOCK = 10
 WINDOW = 20
+# Text bytes whose runs of words are in memory at a time.
+STEP_BYTES = 2 << 20
 
 
 def _starts(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,7 +43,7 @@ def probes(rows: DataFrame, slices: int) -> DataFrame:
     """Deal every ten-word run of every text; those on the grid are reference blocks."""
 
     def make(batches):
-        for step in steps(batches):
+        for step in steps(batches, size=STEP_BYTES):
             owners = step.column(0).to_numpy()
             words = words_of(step.column(1))
             hashes = windows(words.hashes(), BLOCK)
@@ -79,7 +81,7 @@ def extended(texts: DataFrame, slices: int) -> DataFrame:
     """Deal the twenty-word windows that hold a hit."""
 
     def make(batches):
-        for step in steps(batches, "text"):
+        for step in steps(batches, size=STEP_BYTES):
             owners = step.column(0).to_numpy()
             words = words_of(step.column(1))
             hashes = windows(words.hashes(), WINDOW)
@@ -116,7 +118,7 @@ def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
     changed = pa.RecordBatch.from_arrays(
         [texts.filter(repeats), places.filter(repeats)], names=["text", "places"])
     kept, removed = [], []
-    for step in steps([changed]):
+    for step in steps([changed], size=STEP_BYTES):
         words = words_of(step.column(0))
         for s, e, found in zip(words.first, words.first[1:], step.column(1).to_pylist()):
             change = np.zeros(e - s + 1, np.int64)
