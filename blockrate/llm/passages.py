@@ -10,8 +10,6 @@ repeats, which are removed everywhere but where they stand first.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -172,16 +170,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the passages that stand earlier."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-
-    def digest(batches):
-        for batch in batches:
-            texts = batch.column(1).to_numpy(zero_copy_only=False)
-            words = [(t or "").encode().split() for t in texts]
-            counts = np.array([len(w) for w in words], np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts + batch.column(2).to_numpy()), batch.column(2),
-                 pa.array([hashlib.sha256(b" ".join(w)).hexdigest() for w in words], pa.string())],
-                names=["doc_id", "n_words", "n_removed", "kept_sha256"])
-
-    return remove_repeated_passages(docs).mapInArrow(
-        digest, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string")
+    text = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " ")
+    kept = remove_repeated_passages(docs).withColumn("kept", F.trim(text))
+    gaps = F.octet_length("kept") - F.octet_length(F.replace("kept", F.lit(" "), F.lit("")))
+    return kept.select(
+        "doc_id", (F.when(F.col("kept") == "", 0).otherwise(gaps + 1) + F.col("n_removed")).alias(
+            "n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
