@@ -5,10 +5,15 @@ An item of ``m`` characters that occurs with at most ``e`` edits shares at least
 them lie on diagonals at most ``e`` apart.  So shared q-grams are counted in
 overlapping bands of diagonals, and only bands that meet this bound are aligned
 with the item, within the band.
+
+Letter case makes no difference: items and texts are compared in their folded
+forms, and the places found are those in the text as given.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +31,27 @@ BLOCK_BYTES = 16 << 20
 TABLE_BITS = 22
 
 
+def folded(text: bytes) -> bytes:
+    """``text`` without differences of letter case; bytes that are no UTF-8 stay."""
+    return text.decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape")
+
+
+def folded_texts(texts: pa.Array) -> pa.Array:
+    return pa.array(map(folded, texts.cast(pa.large_binary()).to_pylist()), pa.large_binary())
+
+
+def given_places(text: bytes, places: np.ndarray) -> np.ndarray:
+    """Places in ``text`` of places in its folded form."""
+    if text.isascii():
+        return places
+    letters = text.decode("utf-8", "surrogateescape")
+    given, other = (np.cumsum([0, *(len(x.encode("utf-8", "surrogateescape")) for x in row)])
+                    for row in (letters, map(str.casefold, letters)))
+    letter = np.searchsorted(other, places, side="right") - 1
+    return np.minimum(given[letter] + places - other[letter],
+                      given[np.minimum(letter + 1, len(letters))])
+
+
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of each run of ``GRAM`` bytes."""
     n = len(data) - GRAM + 1
@@ -64,7 +90,7 @@ class Passages:
 
     def __init__(self, items: list[tuple[int, bytes]]):
         self.names = [name for name, _ in items]
-        self.texts = [np.frombuffer(text, np.uint8) for _, text in items]
+        self.texts = [np.frombuffer(folded(text), np.uint8) for _, text in items]
         self.budgets = np.array([len(t) * EDITS_PERCENT // 100 for _, t in items], np.int64)
         sizes = np.array([len(t) for t in self.texts], np.int64)
         self.bounds = np.maximum(1, sizes - GRAM + 1 - GRAM * self.budgets)
@@ -81,7 +107,7 @@ class Passages:
         return (hashes * BASE) >> np.uint64(64 - TABLE_BITS)
 
     def find(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
-        """(text, item, edits, start, end) of each item's best place in each text."""
+        """(text, item, edits, start, end) of each item's best place in each folded text."""
         hashes = gram_hashes(data)
         at = np.flatnonzero(self.present[self.slot(hashes)])
         low = np.searchsorted(self.hashes, hashes[at], side="left")
@@ -163,9 +189,16 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def search(batches, shared=shared):
             passages = shared.value
             for step in steps(batches):
-                names = step.column(0).to_pylist()
-                rows = [(names[t], passages.names[i], *x)
-                        for t, i, *x in passages.find(*text_bytes(step.column(1)))]
+                names, texts = step.column(0), step.column(1)
+                places = defaultdict(list)
+                for t, *found in passages.find(*text_bytes(folded_texts(texts))):
+                    places[t].append(found)
+                rows = []
+                for t, found in places.items():
+                    spans = given_places(texts[t].cast(pa.binary()).as_py(),
+                                         np.array([x[2:] for x in found]))
+                    rows += [(names[t].as_py(), passages.names[i], edits, *span)
+                             for (i, edits, *_), span in zip(found, spans.tolist())]
                 if rows:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, pa.int64()) for c in zip(*rows)],
@@ -188,7 +221,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for step in steps(batches):
                 keep = np.ones(step.num_rows, bool)
                 texts = pc.fill_null(step.column("text"), "")
-                keep[[t for t, *_ in shared.value.find(*text_bytes(texts))]] = False
+                keep[[t for t, *_ in shared.value.find(*text_bytes(folded_texts(texts)))]] = False
                 yield step.filter(pa.array(keep))
 
         docs = docs.mapInArrow(clean, docs.schema)

@@ -183,6 +183,22 @@ def test_benchmark_items_with_edits(spark):
     assert {r.doc_id for r in kept} == {3, 4, 5, 6}
 
 
+def test_benchmark_items_in_other_letter_case(spark):
+    item = "Größere Éléphants straßauf, straßab: où vont-ils tous après la fête du café?"
+    # "İ" and the Kelvin sign change their length in bytes with their case.
+    before = "İ \u212a é "
+    docs = spark.createDataFrame(
+        [(1, before + item.upper() + " İ"), (2, item.lower()), (3, item[:20].upper())],
+        "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(9, item)], "item_id bigint, text string")
+    found = {r.doc_id: r for r in decontamination.benchmark_passages(docs, benchmark).collect()}
+    start = len(before.encode())
+    assert set(found) == {1, 2} and found[1].edits == found[2].edits == 0
+    assert (found[1].start_byte, found[1].end_byte) == (start, start + len(item.upper().encode()))
+    kept = decontamination.without_benchmark(docs, benchmark).collect()
+    assert [r.doc_id for r in kept] == [3]
+
+
 def test_clauses_decide_toxicity():
     score = toxicity.clause_scores
     assert score("You idiot! A fine day.") == [1.25]
