@@ -4,12 +4,14 @@ Byte-level tokenizers split a text by a fixed pattern before they merge bytes.
 The pattern always ends a piece before a single space, so a text is the row of
 its space-separated words, a word is the row of its pieces, and each distinct
 word and piece is encoded once per Python worker.  Texts with longer runs of
-white space, whose pieces can span a space, go to the tokenizer whole.
+white space, whose pieces can span a space, go to the tokenizer whole, and so do
+texts with one of its added tokens, which it finds before it splits.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +68,8 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.apart = "|".join([f"{BLANK}{{2}}({BLANK}|$)", *map(re.escape, added)])
         self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.words, self.pieces = Ids(), Ids()
 
@@ -104,7 +107,7 @@ class TokenEncoder:
         texts = pc.fill_null(texts.cast(pa.string()), "")
         if not len(texts):
             return []
-        apart = pc.match_substring_regex(texts, f"{BLANK}{{2}}({BLANK}|$)")
+        apart = pc.match_substring_regex(texts, self.apart)
         words = pc.split_pattern(pc.if_else(apart, "", texts), " ")
         offsets = words.offsets.to_numpy().astype(np.int64)
         offsets = offsets - offsets[0]

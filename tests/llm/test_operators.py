@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from blockrate.llm import (
     decontamination,
@@ -144,6 +145,17 @@ def test_token_table_round_trip(docs, rows):
     assert read == {p: int(joined[p]) for p in places if p < start}
 
 
+def test_added_tokens_are_encoded_as_by_the_tokenizer():
+    path = encoding.default_tokenizer()
+    plain = Tokenizer.from_file(path)
+    # Made-up texts around the tokenizer's own end mark.
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|><|endoftext|>\nb", "<|endoftext", "one two",
+             "<|endoftext|>   x"]
+    found = encoding.TokenEncoder(path).encode(pa.array(texts))
+    assert [x.tolist() for x in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert found[1].tolist() == [plain.token_to_id("<|endoftext|>")]
+
+
 def test_coded_ids_of_every_width():
     ids = np.array([0, 255, 256, 65535, 65536, 2**32 - 1] * 300, np.uint32)
     coded = token_files.CodedIds(token_files.encode_ids(ids))
