@@ -2,9 +2,9 @@
 
 A 200-byte window is named by the smallest hash among its 32-byte grams, so equal
 windows have equal names wherever they stand, and the gram lies at the same place
-in them.  Adjoining windows named by one gram make a stretch.  Stretches of equal
-name and content are counted; those whose name comes with several contents can
-share some windows, and a suffix table over just these stretches tells which.
+in them.  Adjoining windows named by one gram make a stretch.  Only stretches of
+equal name can share windows, and a suffix table over them tells which.  Of those
+with equal content, two stand for all.
 """
 
 from __future__ import annotations
@@ -88,12 +88,13 @@ def named_stretches(texts: DataFrame, window: int) -> DataFrame:
         make, "row_ bigint, start int, count int, lead int, name bigint, content bigint")
 
 
-def compared(texts: DataFrame, doubtful: DataFrame, window: int) -> DataFrame:
-    """``name, content, starts``: the windows of each doubtful stretch that repeat.
+def compared(texts: DataFrame, places: DataFrame, window: int) -> DataFrame:
+    """``name, content, starts``: the windows of each stretch that repeat; null for all.
 
-    ``doubtful`` holds one place of each stretch, whose bytes are read there.
+    ``places`` holds one place of each stretch, or two if it has copies.  Its bytes
+    are read there.
     """
-    asked = doubtful.groupBy("row_").agg(
+    asked = places.groupBy("row_").agg(
         F.collect_list(F.struct("start", "count", "lead", "name", "content")).alias("asked"))
 
     kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
@@ -116,6 +117,8 @@ def compared(texts: DataFrame, doubtful: DataFrame, window: int) -> DataFrame:
                 if size >= TABLE_BYTES and row[0] != held[-1][0]:
                     yield table_of(held)
                     held, size = [], 0
+                if len(held) > 1 and held[-2][:2] == row[:2]:
+                    continue  # equal rows of the table give more than two copies
                 held.append(row)
                 size += len(row[3])
         if held:
@@ -126,16 +129,19 @@ def compared(texts: DataFrame, doubtful: DataFrame, window: int) -> DataFrame:
         order = np.lexsort((start, string))
         string, start = string[order], start[order].astype("<i4")
         which, first = np.unique(string, return_index=True)
-        found = [start[a:b].tobytes() for a, b in zip(first, [*first[1:], len(start)])]
+        found = {}
+        for i, a, b in zip(which, first, [*first[1:], len(start)]):
+            name, content, _, data = held[i]
+            found[name, content] = None if b - a == len(data) - window + 1 else start[a:b].tobytes()
         return pa.RecordBatch.from_arrays(
-            [pa.array([held[i][0] for i in which], pa.int64()),
-             pa.array([held[i][1] for i in which], pa.int64()), pa.array(found, pa.binary())],
-            names=["name", "content", "starts"])
+            [pa.array([name for name, _ in found], pa.int64()),
+             pa.array([content for _, content in found], pa.int64()),
+             pa.array(found.values(), pa.binary())], names=["name", "content", "starts"])
 
     parts = texts.join(asked, "row_").select("text", "asked").mapInArrow(
         cut, "name bigint, content bigint, lead int, bytes binary")
     return parts.repartition(shuffle_partitions(texts.sparkSession), "name").sortWithinPartitions(
-        "name").mapInArrow(compare, "name bigint, content bigint, starts binary")
+        "name", "content").mapInArrow(compare, "name bigint, content bigint, starts binary")
 
 
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
@@ -145,16 +151,14 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     null, else the listed ones.
     """
     named = stored(named_stretches(texts, window), "stretches")
+    place = F.struct("row_", "start", "count", "lead")
     kinds = named.groupBy("name", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row_", "start", "count", "lead")).alias("at"))
-    names = kinds.groupBy("name").agg(F.count("*").alias("contents"), F.sum("copies").alias("all"))
-    kinds = stored(kinds.join(names.where("all > 1"), "name").select(
-        "name", "content", "at", (F.col("copies") > 1).alias("whole"),
-        (F.col("contents") > 1).alias("doubtful")), "kinds")
-    partly = compared(texts, kinds.where("doubtful").select("name", "content", "at.*"), window)
-    known = kinds.where("whole").select("name", "content", F.lit(None).cast("binary").alias("starts"))
-    single = kinds.where("not whole").select("name", "content")
-    known = known.union(partly.join(single, ["name", "content"], "left_semi").select(known.columns))
+        F.count("*").alias("copies"), F.min(place).alias("first"), F.max(place).alias("last"))
+    names = kinds.groupBy("name").agg(F.sum("copies").alias("all")).where("all > 1")
+    places = F.when(F.col("copies") > 1, F.array("first", "last")).otherwise(F.array("first"))
+    kinds = stored(kinds.join(names, "name").select(
+        "name", "content", F.explode(places).alias("at")), "kinds")
+    known = compared(texts, kinds.select("name", "content", "at.*"), window)
     return stored(named.join(known, ["name", "content"]).groupBy("row_").agg(
         F.collect_list(F.struct("start", "count", "starts")).alias("spans")), "spans")
 

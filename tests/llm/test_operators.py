@@ -83,6 +83,17 @@ def test_repeated_strings_match_counting(docs, rows):
         assert sum(r.end - r.start for r in found[doc_id].removed) == int((~keep).sum())
 
 
+def test_suffix_table_decides_on_exact_copies(spark, monkeypatch):
+    text = "".join(random.Random(6).choices("abcdefgh ", k=900))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, text[::-1])], "doc_id bigint, text string")
+    tables, compared = [], substrings.compared
+    monkeypatch.setattr(substrings, "compared", lambda *a: tables.append(compared(*a)) or tables[-1])
+    found = {r.doc_id: r for r in substrings.remove_repeated_strings(docs).collect()}
+    assert [len(found[i].kept_bytes) for i in (1, 2, 3)] == [0, 0, 900]
+    decided = tables[0].collect()
+    assert decided and all(r.starts is None for r in decided)
+
+
 def test_repeated_passages_match_scanning(docs, rows):
     seen, found = set(), {r.doc_id: r for r in passages.remove_repeated_passages(docs).collect()}
     for doc_id, text, *_ in rows:
