@@ -1,10 +1,11 @@
 """Near duplicates by an inverted join over MinHash coordinates.
 
 Each text becomes its set of word shingles, and each set a signature of 32
-minima.  A signature is posted under its (coordinate, value) pairs.  Two sets of
-resemblance 0.85 agree in 16 coordinates or more except with a chance below one
-in a million, so a pair must meet within the 17 rarest pairs of either one, and
-only those are posted; a pair that nothing else shares is skipped.
+minima.  A signature is posted under its (coordinate, value) pairs.  Linked sets
+agree in a number of coordinates that follows from the resemblance asked for (16
+for 0.85, 13 for 0.80), except with a chance below one in a million.  So they must
+meet within the rarest pairs of either one, and only those are posted; a pair that
+nothing else shares is skipped.
 
 Sets that are equal count once.  Of a large group of near copies not all pairs
 are tried.  All sets of a posting list are first compared with its hub, the one
@@ -31,14 +32,24 @@ from blockrate.llm.tables import read_table, steps, stored
 from blockrate.llm.words import mixed, shingle_sets, words_of
 
 COORDINATES = 32
-# Coordinates in which a linked pair agrees at least.
-MATCHES = 16
+# Largest chance that a linked pair agrees in fewer coordinates than are asked for.
+MISSED = 1e-6
 # Links join sets whose intersection is this share, in percent, of their union.
 RESEMBLANCE = 85
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 62, COORDINATES, dtype=np.uint64) * 2 + 1
 
 
+def least_matches(resemblance: int) -> int:
+    """Coordinates in which a pair of this resemblance agrees at least, but for ``MISSED``."""
+    share, chance = resemblance / 100, 0.0
+    for n in range(COORDINATES):
+        chance += math.comb(COORDINATES, n) * share**n * (1 - share)**(COORDINATES - n)
+        if chance >= MISSED:
+            return max(1, n)
+    return COORDINATES
+
+
 def set_name(shingles: np.ndarray) -> int:
     """A 64-bit name of a set: equal for equal sets, 0 for the empty one."""
     if not len(shingles):
@@ -91,9 +102,10 @@ def postings(signed: DataFrame, resemblance: int = RESEMBLANCE) -> DataFrame:
     by_node = posted.join(shared, "key").groupBy("node").agg(
         F.sort_array(F.collect_list(F.struct("count", "key"))).alias("keys"),
         F.sum("count").alias("central"))
+    matches = least_matches(resemblance)
     # Lone keys are the rarest and take their part of the prefix.
-    prefix = F.expr(f"slice(keys, 1, size(keys) - {MATCHES - 1})")
-    rarest = by_node.where(F.size("keys") >= MATCHES).select(
+    prefix = F.expr(f"slice(keys, 1, size(keys) - {matches - 1})")
+    rarest = by_node.where(F.size("keys") >= matches).select(
         "node", "central", F.explode(prefix).alias("k"))
     levels = nodes.select("node", F.explode(F.array(level, level + 1)).alias("level"))
     return rarest.join(levels, "node").select("k.key", "level", "node", "central")

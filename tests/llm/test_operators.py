@@ -139,6 +139,15 @@ def test_near_duplicates_match_all_pairs(spark, docs, rows, resemblance):
         i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_pairs_meet_as_often_as_their_resemblance_asks(spark):
+    # Two signatures that agree in 14 of 32 coordinates.
+    signed = spark.createDataFrame(
+        [(i, 100, i, [k if k < 14 else 100 * i + k for k in range(32)]) for i in (1, 2)],
+        "doc_id bigint, n_shingles bigint, node bigint, signature array<int>")
+    posted = {r: near_duplicates.postings(signed, r).select("node").distinct().count() for r in (80, 85)}
+    assert posted == {80: 2, 85: 0}
+
+
 def test_token_table_round_trip(docs, rows):
     path = encoding.default_tokenizer()
     segments = token_files.token_segments(docs, path, segment_ids=500).persist()
