@@ -136,8 +136,12 @@ def census_coverage_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def offers_outside_census(spark: SparkSession, base_dir: str) -> DataFrame:
     """Filed blocks the census of their state lacks, as dropped by the census join."""
-    rows = load_offers(spark, base_dir)
-    census = census_keys(read_census_blocks(spark, base_dir)).select(*BLOCK_KEY)
+    return blocks_outside_census(load_offers(spark, base_dir), read_census_blocks(spark, base_dir))
+
+
+def blocks_outside_census(rows: DataFrame, census_blocks: DataFrame) -> DataFrame:
+    """Blocks of the offers ``rows`` that the census of their state lacks."""
+    census = census_keys(census_blocks).select(*BLOCK_KEY)
     blocks = rows.groupBy(*BLOCK_KEY, "location_id").count().groupBy(*BLOCK_KEY).agg(
         F.sum("count").cast("bigint").alias("offer_rows"),
         F.count("location_id").cast("bigint").alias("locations"),

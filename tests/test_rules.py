@@ -198,6 +198,15 @@ def test_state_layers_write_valid_collections(spark, scratch):
     assert got_back == {BLOCK: 8, "440010302002018": 0}
 
 
+def test_layer_job_lists_blocks_outside_the_census(spark, scratch):
+    rows = cable_block_rows() + [offer("9", block="440010302002099")]
+    folder = write_tables(spark, scratch, availability=rows, census=[block(BLOCK)])
+    out = os.path.join(scratch, "out")
+    layers.run_coverage_layers(spark, folder, out_dir=out, run_id="r1")
+    found = spark.read.parquet(os.path.join(out, "_runs", "r1", "outside_census")).collect()
+    assert [(r.block_geoid, r.offer_rows, r.locations) for r in found] == [("440010302002099", 1, 1)]
+
+
 def test_layer_fails_on_unknown_class(spark, scratch):
     folder = write_tables(spark, scratch, availability=[offer("1", cls="Z")],
                           census=[block(BLOCK)])
