@@ -19,6 +19,7 @@ from blockrate.llm import (
     packing,
     passages,
     sharding,
+    similarity_join,
     substrings,
     suffixes,
     token_files,
@@ -108,8 +109,10 @@ def test_repeated_passages_match_scanning(docs, rows):
         assert found[doc_id].text.encode().split() == [w for w, k in zip(words, keep) if k]
 
 
-@pytest.mark.parametrize("resemblance", [80, 85])
-def test_near_duplicates_match_all_pairs(spark, docs, rows, resemblance):
+@pytest.mark.parametrize("find, resemblance", [
+    (near_duplicates.near_duplicate_groups, 80), (near_duplicates.near_duplicate_groups, 85),
+    (similarity_join.similar_documents, 80), (similarity_join.similar_documents, 70)])
+def test_linked_groups_match_all_pairs(spark, rows, find, resemblance):
     rng, base = random.Random(3), [f"w{i}" for i in range(90)]
     variants = []
     for i in range(80):
@@ -133,8 +136,7 @@ def test_near_duplicates_match_all_pairs(spark, docs, rows, resemblance):
                     group[b], changed = group[a], True
                 elif group[b] < group[a] and both and 100 * both >= resemblance * len(sets[a] | sets[b]):
                     group[a], changed = group[b], True
-    found = near_duplicates.near_duplicate_groups(
-        spark.createDataFrame(rows, "doc_id bigint, text string"), resemblance).collect()
+    found = find(spark.createDataFrame(rows, "doc_id bigint, text string"), resemblance).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {
         i: (len(s), group[i]) for i, s in sets.items()}
 
@@ -272,6 +274,7 @@ OPERATORS = {
     "passages": passages.remove_repeated_passages,
     "strings": substrings.remove_repeated_strings,
     "near": near_duplicates.near_duplicate_groups,
+    "similar": similarity_join.similar_documents,
     "shards": sharding.shard_by_bytes,
     "fingerprints": fingerprints.fingerprint_documents,
     "toxicity": toxicity.match_texts,
