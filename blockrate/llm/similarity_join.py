@@ -1,15 +1,14 @@
 """Exact similarity join of texts by their word shingles, over grouped prefixes.
 
-Two sets whose intersection is a given share of their union have shingles in common
-early in any fixed order.  In the order of their hashes they meet within the first part
-of each, the prefix.  Sets of one size with the same prefix form a group, which is
-posted once.  Groups of a single set that meet no other group are done: most texts
-leave here.
-
-The members of the other groups go on one by one, with twice as many of their first
-shingles.  Linked sets have a known number of these in common, so they also meet
-within the rarest ones.  That leaves sets that share much of their content.  Every link
-is then confirmed on the full sets, without trying all pairs of a large group of copies.
+Two sets whose intersection is a given share of their union have many of their shingles
+in common early in any fixed order.  So the first part of each set in the order of its
+hashes, the prefix, is enough to find its partners.  Sets of one size with the same prefix
+form a group.  Linked groups share a known number of the shingles in their prefixes, so
+they must meet within the rarest of these, and only those are posted.  Most texts share too
+little with any other and leave here.
+
+Then each group is expanded to its members, and every link is confirmed on the full sets.
+Of a large group of near copies not all pairs are tried.
 """
 
 from __future__ import annotations
@@ -27,81 +26,72 @@ from blockrate.llm.words import shingle_sets, words_of
 
 # Links join sets whose intersection is this share, in percent, of their union.
 RESEMBLANCE = 80
-# Share of a set, in percent, by which its first shingles go on beyond the prefix.
-COMMON = 20
+# Shingles that linked sets share in their prefixes, in percent of the smaller set's size.
+COMMON = 10
 
 
 def prefix_size(size, resemblance: int):
-    """How many first shingles of a set must hold one of any linked set."""
-    return size - (size * resemblance + 99) // 100 + 1
+    """Length of a set's prefix: it holds the first ``COMMON`` percent of what a link shares."""
+    unshared = size - (size * resemblance + 99) // 100
+    return unshared + np.maximum(1, size * COMMON // 100)
 
 
-def common_shingles(size):
-    """How many shingles linked sets share at least among their first ones.
-
-    These are ``prefix_size + common_shingles - 1`` shingles of each set; ``size`` is that
-    of the smaller set.
-    """
-    return np.maximum(1, size * COMMON // 100)
-
-
-def first_shingles(docs: DataFrame, resemblance: int) -> DataFrame:
-    """Size, name, group and first shingles of each whole text's set."""
+def prefixes(docs: DataFrame, resemblance: int) -> DataFrame:
+    """Size, name, group and prefix of each whole text's set."""
 
     def sign(batches):
         for step in steps(batches):
             sets = shingle_sets(words_of(step.column(1), fold_case=True))
             sizes = np.array([len(s) for s in sets], np.int64)
-            prefixes = prefix_size(sizes, resemblance)
-            firsts = prefixes + common_shingles(sizes) - 1
-            group = [set_name(np.append(s[:p], np.uint64(len(s)))) if len(s) else 0
-                     for s, p in zip(sets, prefixes)]
+            firsts = [s[:n] for s, n in zip(sets, prefix_size(sizes, resemblance))]
+            group = [set_name(np.append(f, np.uint64(n))) for f, n in zip(firsts, sizes)]
             yield pa.RecordBatch.from_arrays(
                 [step.column(0), pa.array(sizes), pa.array([set_name(s) for s in sets], pa.int64()),
                  pa.array(group, pa.int64()),
-                 pa.array([s[:n].view(np.int64) for s, n in zip(sets, firsts)],
-                          pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "node", "group", "firsts"])
+                 pa.array([f.view(np.int64) for f in firsts], pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "node", "group", "prefix"])
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        sign, "doc_id bigint, n_shingles bigint, node bigint, group bigint, firsts array<bigint>")
-
-
-def meeting_groups(signed: DataFrame, resemblance: int) -> DataFrame:
-    """The ``group`` of sets that may have a link: it meets another one or has several sets."""
-    length = F.col("n_shingles") - F.ceil(F.col("n_shingles") * resemblance / 100) + 1
-    groups = signed.where("n_shingles > 0").groupBy("group").agg(
-        F.first(F.slice("firsts", F.lit(1), length.cast("int"))).alias("prefix"),
-        (F.min("node") < F.max("node")).alias("several"))
-    groups = stored(groups, "groups")
-    posted = groups.select("group", F.explode("prefix").alias("key"))
-    shared = posted.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where(
-        "a < b").select("key")
-    return posted.join(shared, "key", "left_semi").select("group").union(
-        groups.where("several").select("group")).distinct()
-
-
-def rarest_keys(members: DataFrame, resemblance: int) -> DataFrame:
-    """``(key, level, node, central)``: sets posted under the rarest of their first shingles.
-
-    ``members`` has node, size and firsts.  Shingles of one set only are left out, though
-    they take their part of the rarest ones.  Linked sets are of like size: each set stands
-    at two neighbouring levels, and two linked ones have a level in common.  ``central``
-    adds up how many sets share each of the set's shingles.
+        sign, "doc_id bigint, n_shingles bigint, node bigint, group bigint, prefix array<bigint>")
+
+
+def rarest_keys(signed: DataFrame, resemblance: int) -> DataFrame:
+    """``(key, level, group, central)``: groups posted under the rarest shingles of their prefixes.
+
+    Shingles of one group only are left out, though they take their part of the rarest
+    ones.  Linked sets are of like size: each group stands at two neighbouring levels, and
+    two linked ones have a level in common.  ``central`` adds up how many sets share each
+    of the group's shingles.
     """
-    posted = members.select("node", F.explode("firsts").alias("key"))
-    counts = posted.groupBy("key").count().where("count > 1")
-    by_node = posted.join(counts, "key").groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("count", "key"))).alias("keys"),
-        F.sum("count").alias("central"))
+    posted = signed.select("group", F.explode("prefix").alias("key"))
+    sizes = signed.groupBy("group").agg(F.first("n_shingles").alias("size"))
+    counts = posted.groupBy("key").agg(
+        F.count("*").alias("count"), F.min("group").alias("a"), F.max("group").alias("b")).where(
+        "a < b").select("key", "count")
+    # Repeated texts post the same shingles, so these are gathered as sets.
+    groups = posted.join(counts, "key").groupBy("group").agg(
+        F.sort_array(F.collect_set(F.struct("count", "key"))).alias("keys")).join(sizes, "group")
     smallest = F.ceil(F.col("size") * resemblance / 100)
     matches = F.greatest(F.lit(1), F.floor(smallest * COMMON / 100))
-    rarest = by_node.join(members.select("node", "size"), "node").where(
-        F.size("keys") >= matches).select(
-        "node", "central", "size", F.explode(F.slice(
-            "keys", F.lit(1), (F.size("keys") - matches + 1).cast("int"))).alias("k"))
     level = size_level(F.col("size"), resemblance)
-    return rarest.select("k.key", F.explode(F.array(level, level + 1)).alias("level"), "node", "central")
+    central = F.aggregate("keys", F.lit(0).cast("long"), lambda n, k: n + k["count"])
+    return groups.where(F.size("keys") >= matches).select(
+        "group", central.alias("central"), F.array(level, level + 1).alias("levels"),
+        F.explode(F.slice("keys", F.lit(1), (F.size("keys") - matches + 1).cast("int"))).alias("k")
+    ).select("k.key", F.explode("levels").alias("level"), "group", "central")
+
+
+def members_posted(posted: DataFrame, signed: DataFrame) -> DataFrame:
+    """``(key, level, node, central)`` of the sets in the posted groups.
+
+    The sets of a group also meet under its own name, whether or not it meets another.
+    """
+    members = signed.where("n_shingles > 0").select("group", "node").distinct()
+    several = members.groupBy("group").agg(F.min("node").alias("a"), F.max("node").alias("b")).where(
+        "a < b").select("group")
+    own = several.select(F.col("group").alias("key"), F.lit(0).cast("long").alias("level"), "group",
+                         F.lit(0).cast("long").alias("central"))
+    return posted.unionByName(own).join(members, "group").select("key", "level", "node", "central")
 
 
 def size_level(size: Column, resemblance: int) -> Column:
@@ -117,11 +107,9 @@ def similar_documents(docs: DataFrame, resemblance: int = RESEMBLANCE) -> DataFr
     without ``doc_id`` link others, but have none themselves to be named by.
     """
     docs = docs.select("doc_id", "text")
-    signed = stored(first_shingles(docs, resemblance), "first_shingles")
-    meeting = meeting_groups(signed, resemblance)
-    members = stored(signed.join(meeting, "group", "left_semi").groupBy("node").agg(
-        F.first("n_shingles").alias("size"), F.first("firsts").alias("firsts")), "members")
-    posted = stored(rarest_keys(members, resemblance), "postings")
+    signed = stored(prefixes(docs, resemblance), "prefixes")
+    groups = stored(rarest_keys(signed, resemblance), "groups")
+    posted = stored(members_posted(groups, signed), "postings")
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     if not posted.isEmpty():
         sets = stored(full_sets(docs, signed, posted), "sets")
