@@ -119,6 +119,10 @@ FILING_NAME_REGEX = (
 PROVIDER_FILE_REGEX = r"bdc_us_provider_list_[A-Z][0-9]{2}_(.*)\.(zip|csv)$"
 # Census block files: USA_Census/<fips>_<abbr>_<Name>/tl_NN_tabblock20.(shp|zip)
 CENSUS_DIR_REGEX = r"USA_Census/([0-9]{2})_([A-Z]{2})_([^/]+)/"
+# Path without extension and extension of a census file or a companion of one.
+CENSUS_FILE_REGEX = (
+    r"^((?:.*/)?USA_Census/[0-9]{2}_[A-Z]{2}_[^/]+/tl_[0-9]{2}_tabblock20)\.(shp|shx|dbf|zip)$"
+)
 
 # GeoJSON coordinate reference name of the published layers (NAD83).
 CRS_NAME = "urn:ogc:def:crs:EPSG::4269"

@@ -159,9 +159,13 @@ def offers(raw: DataFrame, state_fips: list[str] | None = None) -> DataFrame:
     Repeated lines and csv/zip copies are still present; jobs whose answer
     depends on multiplicity call :func:`distinct_offers`.
     """
+    return normalised(filing_rows(raw, state_fips))
+
+
+def normalised(rows: DataFrame) -> DataFrame:
+    """Filing rows with a padded block id and the columns of a typed offer."""
     return (
-        filing_rows(raw, state_fips)
-        .withColumn("block_geoid", pad_geoid("block_geoid"))
+        rows.withColumn("block_geoid", pad_geoid("block_geoid"))
         .withColumn("download", F.col("max_advertised_download_speed"))
         .withColumn("upload", F.col("max_advertised_upload_speed"))
         .withColumn("low_latency_flag", latency_flag("low_latency"))

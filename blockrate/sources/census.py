@@ -7,7 +7,7 @@ of a block is the directory ``USA_Census/<fips>_<abbr>_<Name>``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockrate.functions.constants import CENSUS_DIR_REGEX
@@ -52,30 +52,37 @@ def census_block_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.drop("geometry")
 
 
-def outline_shape(blocks: DataFrame) -> DataFrame:
-    """Per block: state from the census directory and the outline's shape.
+def outline_counts(geometry: Column) -> list[Column]:
+    """``polygons``, ``rings`` and ``points`` of an outline, 0 where there is none.
 
-    ``polygons`` counts polygons, ``rings`` all rings (outer and holes),
-    ``points`` all positions including each ring's closing repeat.  Counting
-    uses higher-order functions, so outlines never leave the JVM.
+    Rings are outer ones and holes; points are all positions, each ring's closing repeat
+    included.  Counting uses higher-order functions, so outlines never leave the JVM.
     """
-    polys = F.col("geometry.polygons")
-    rings = F.aggregate(F.transform(polys, lambda p: F.size(p)), F.lit(0), lambda a, b: a + b)
-    points = F.aggregate(
-        F.transform(polys, lambda p: F.aggregate(
-            F.transform(p, lambda r: F.size(r).cast("bigint")), F.lit(0).cast("bigint"),
-            lambda a, b: a + b)),
-        F.lit(0).cast("bigint"), lambda a, b: a + b,
-    )
+    polys = geometry["polygons"]
+    points = F.aggregate(F.flatten(polys), F.lit(0).cast("bigint"),
+                         lambda n, ring: n + F.size(ring))
+    return [F.coalesce(F.size(polys), F.lit(0)).cast("int").alias("polygons"),
+            F.coalesce(F.size(F.flatten(polys)), F.lit(0)).cast("int").alias("rings"),
+            F.coalesce(points, F.lit(0).cast("bigint")).alias("points")]
+
+
+def outline_bounds(geometry: Column) -> list[Column]:
+    """Least and greatest longitude and latitude of an outline, as four columns."""
+    points = F.flatten(F.flatten(geometry["polygons"]))
+    lons, lats = F.transform(points, lambda p: p[0]), F.transform(points, lambda p: p[1])
+    return [F.array_min(lons).alias("min_lon"), F.array_min(lats).alias("min_lat"),
+            F.array_max(lons).alias("max_lon"), F.array_max(lats).alias("max_lat")]
+
+
+def outline_shape(blocks: DataFrame) -> DataFrame:
+    """Per block: state from the census directory and the outline's shape."""
     return with_census_state(blocks).select(
         F.col("census_state_fips").alias("state_fips"),
         F.col("GEOID20").alias("block_geoid"),
         F.col("HOUSING20").alias("housing20"),
         F.col("POP20").alias("pop20"),
         F.col("geometry.type").alias("geometry_type"),
-        F.coalesce(F.size(polys), F.lit(0)).cast("int").alias("polygons"),
-        F.coalesce(rings, F.lit(0)).cast("int").alias("rings"),
-        F.coalesce(points, F.lit(0)).cast("bigint").alias("points"),
+        *outline_counts(F.col("geometry")),
     )
 
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import posixpath
 import re
+import uuid
+from contextlib import contextmanager
 
 from pyarrow import fs as pafs
 
@@ -44,6 +46,40 @@ def write_marker(folder: str, name: str) -> None:
         pass
 
 
+@contextmanager
+def replacing(fs, path: str):
+    """A stream for the new content of ``path``, which takes its place only when complete.
+
+    The content is written beside the file and moved over it at the end.  A writer that
+    stops midway leaves the earlier file as it was.
+    """
+    beside = f"{path}.{uuid.uuid4().hex}.part"
+    try:
+        with fs.open_output_stream(beside) as out:
+            yield out
+    except BaseException:
+        fs.delete_file(beside)
+        raise
+    fs.move(beside, path)
+
+
+def write_text(path: str, text: str) -> None:
+    """Replace the small file ``path`` as a whole."""
+    fs, inner = fs_for(path)
+    fs.create_dir(posixpath.dirname(inner), recursive=True)
+    with replacing(fs, inner) as out:
+        out.write(text.encode())
+
+
+def read_text(path: str) -> str | None:
+    """The content of a small file, or None without one."""
+    if not marker_exists(posixpath.dirname(path), posixpath.basename(path)):
+        return None
+    fs, inner = fs_for(path)
+    with fs.open_input_stream(inner) as stream:
+        return stream.read().decode()
+
+
 def marker_exists(folder: str, name: str) -> bool:
     fs, root = fs_for(folder)
     return fs.get_file_info(posixpath.join(root, name)).type != pafs.FileType.NotFound

@@ -13,7 +13,8 @@ from blockrate.operators import coverage, filings, holders, profile_queries, ran
 from blockrate.operators.filings import expand_state_selectors
 from blockrate.plans import layers
 from blockrate.sources import providers
-from blockrate.sources.published import parse_features, read_feature_collections
+from blockrate.sources.feature_collections import read_feature_collections
+from blockrate.sources.published import parse_features
 from tests.helpers import block, feature_line, offer, tier, write_tables
 
 BLOCK = "440010302002017"
