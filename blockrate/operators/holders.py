@@ -19,6 +19,7 @@ from blockrate.functions.service import (
 )
 from blockrate.functions.sql import OFFER_ROWS_CTE, OFFERS_CTE, RATED_CTE
 from blockrate.operators.coverage import census_keys
+from blockrate.operators.ranking import rated_offers
 from blockrate.sources.availability import distinct_offers, load_offers
 from blockrate.sources.census import read_census_blocks
 from blockrate.sources.providers import (
@@ -172,6 +173,34 @@ def block_competition(spark: SparkSession, base_dir: str,
     )
 
 
+def holder_overlap(offer_rows: DataFrame, holders: DataFrame,
+                   policy: ServicePolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per state, pairs of holding companies that serve the same locations.
+
+    A location is reduced to the set of its holders, and equal sets of a state are counted
+    before any pair is made.  So a pair costs one row for each set that holds it, however many
+    locations it shares.  Offers without a known holder count as a third choice.
+    """
+    name = F.when(F.col("listed"), F.nullif(F.trim("holding_company"), F.lit("")))
+    served = rated_offers(offer_rows, policy).where("score = 2")
+    sets = with_holding_company(served, holders).groupBy(
+        "state_fips", "block_geoid", "location_id").agg(
+        F.sort_array(F.collect_set(name)).alias("holders"), F.max(name.isNull()).alias("others"))
+    counted = sets.where(F.size("holders") > 1).groupBy("state_fips", "holders", "others").agg(
+        F.count("*").alias("locations"))
+    first = counted.select("*", F.posexplode("holders").alias("at", "holder_a"))
+    pairs = first.select("*", F.explode(F.expr("slice(holders, at + 2, size(holders))")).alias("holder_b"))
+    only = ~F.col("others") & (F.size("holders") == 2)
+    return pairs.groupBy("state_fips", "holder_a", "holder_b").agg(
+        F.sum("locations").alias("shared_locations"),
+        F.sum(F.when(only, F.col("locations")).otherwise(0)).alias("only_choice_locations"))
+
+
+def holding_company_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where holding companies compete, and where a merger would leave one choice."""
+    return holder_overlap(load_offers(spark, base_dir), holder_map(read_providers(spark, base_dir)))
+
+
 LATEST_HOLDERS_CTE = """,
 latest_file AS (
   SELECT max(regexp_extract(provider_file, 'bdc_us_provider_list_[A-Z][0-9]{2}_(.*)[.](zip|csv)$', 1)) AS sfx
@@ -255,3 +284,21 @@ s AS (
 SELECT c.STATEFP20 AS state_fips, c.GEOID20 AS block_geoid, c.HOUSING20 AS housing20,
        coalesce(served_providers, 0) AS served_providers, coalesce(served_holders, 0) AS served_holders
 FROM census_blocks c LEFT JOIN s ON s.state_fips = c.STATEFP20 AND s.block_geoid = c.GEOID20"""
+
+HOLDING_COMPANY_OVERLAP_SQL = RATED_CTE + LATEST_HOLDERS_CTE + """,
+served AS (
+  SELECT DISTINCT state_fips, block_geoid, location_id, nullif(trim(h.holding_company), '') AS holder
+  FROM rated r LEFT JOIN holders h ON h.provider_id = r.provider_id
+  WHERE score = 2
+),
+choices AS (
+  SELECT state_fips, block_geoid, location_id, count(*) AS choices FROM served GROUP BY ALL
+)
+SELECT a.state_fips, a.holder AS holder_a, b.holder AS holder_b, count(*) AS shared_locations,
+       count(*) FILTER (WHERE choices = 2) AS only_choice_locations
+FROM served a
+JOIN served b ON b.state_fips = a.state_fips AND b.block_geoid = a.block_geoid
+             AND b.location_id = a.location_id AND a.holder < b.holder
+JOIN choices c ON c.state_fips = a.state_fips AND c.block_geoid = a.block_geoid
+              AND c.location_id = a.location_id
+GROUP BY ALL"""
