@@ -8,6 +8,7 @@ step of a task as arrays, so that a place costs a few bytes and not a row.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 # Text bytes whose entries meet in one slice, on average.
 SLICE_BYTES = 8 << 20
 DEALT_SCHEMA = ("slice int, owners binary, counts binary, gaps binary, hashes binary, marks binary")
-FOUND_SCHEMA = "owner bigint, places binary"
+FOUND_SCHEMA = "bucket int, owners binary, counts binary, places binary"
+# Least number of buckets that the owners of found places are dealt to.
+LEAST_BUCKETS = 1024
 
 
 @dataclass
@@ -76,30 +79,43 @@ def places_of(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.frombuffer(row["owners"], np.int64), counts), sums - np.repeat(before, counts)
 
 
-def by_owner(owner: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
-    """One row for each owner with its places as 32-bit integers."""
+def by_owner(owner: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(owners, number of places of each, their places as 32-bit integers)."""
     order = np.argsort(owner, kind="stable")
-    owner, place = owner[order], place[order].astype("<i4")
-    first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, int)
-    offsets = pa.py_buffer((np.append(first, len(owner)) * 4).astype(np.int32))
-    places = pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, pa.py_buffer(place)])
-    return pa.RecordBatch.from_arrays([pa.array(owner[first]), places], names=["owner", "places"])
+    first, counts = groups_of(owner[order])
+    return owner[order][first], counts.astype("<u4"), place[order].astype("<i4")
+
+
+def by_bucket(owner: np.ndarray, place: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Places packed by bucket of owners, so that their rows don't grow with the owners."""
+    bucket = (owner.view(np.uint64) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    owner, place = owner[order], place[order]
+    first, sizes = groups_of(bucket[order])
+    rows = [[x.tobytes() for x in by_owner(owner[s:s + n], place[s:s + n])]
+            for s, n in zip(first, sizes)]
+    columns = zip(*rows) if rows else [[]] * 3
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[order][first]), *(pa.array(c, pa.binary()) for c in columns)],
+        names=["bucket", "owners", "counts", "places"])
 
 
 def decide(dealt: DataFrame, slices: int, choose) -> DataFrame:
-    """``(owner, places)`` of the entries that ``choose`` picks among all of a slice.
+    """The entries that ``choose`` picks among all of a slice, packed by bucket of owners.
 
     ``choose`` gets the entries of whole hash groups, sorted by hash, and returns
     a boolean for each.  Places decided before pass through.
     """
 
+    buckets = max(LEAST_BUCKETS, slices)
+
     def gather(batches):
         parts = []
         for batch in batches:
             for row in batch.to_pylist():
                 owner, place = places_of(row)
                 if row["slice"] < 0:
-                    yield by_owner(owner, place)
+                    yield by_bucket(owner, place, buckets)
                     continue
                 kind = np.uint64 if len(row["hashes"]) == 8 * len(owner) else np.uint32
                 hashes = np.frombuffer(row["hashes"], kind)
@@ -120,7 +136,7 @@ def decide(dealt: DataFrame, slices: int, choose) -> DataFrame:
             parts.clear()
             entries = Entries(*sorted_fields)
             chosen = choose(entries)
-            yield by_owner(entries.owner[chosen], entries.place[chosen])
+            yield by_bucket(entries.owner[chosen], entries.place[chosen], buckets)
 
     return dealt.repartition(slices, "slice").mapInArrow(gather, FOUND_SCHEMA)
 
@@ -133,5 +149,21 @@ def groups_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def joined_places(found: DataFrame) -> DataFrame:
-    """``(owner, places)`` with all places of an owner in one array of binaries."""
-    return found.groupBy("owner").agg(F.collect_list("places").alias("places"))
+    """``(owner, places)`` with all places of an owner as 32-bit integers."""
+
+    def join(batches):
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, own in groupby(rows, key=lambda row: row["bucket"]):
+            own = list(own)
+            owners, counts, places = (
+                np.frombuffer(b"".join(row[c] for row in own), kind)
+                for c, kind in (("owners", np.int64), ("counts", "<u4"), ("places", "<i4")))
+            owners, counts, places = by_owner(np.repeat(owners, counts), places)
+            ends = pa.py_buffer(np.append(0, 4 * np.cumsum(counts, dtype=np.int64)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(owners), pa.Array.from_buffers(
+                    pa.binary(), len(owners), [None, ends, pa.py_buffer(places)])],
+                names=["owner", "places"])
+
+    return found.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        join, "owner bigint, places binary")

@@ -85,7 +85,7 @@ def extended(texts: DataFrame, slices: int) -> DataFrame:
             hashes = windows(words.hashes(), WINDOW)
             near = np.zeros(len(words.starts) + 1, np.int64)
             for first, found in zip(words.first, step.column(2).to_pylist()):
-                places = np.frombuffer(b"".join(found), "<i4") + first
+                places = np.frombuffer(found, "<i4") + first
                 np.add.at(near, np.maximum(places - (WINDOW - BLOCK), first), 1)
                 np.add.at(near, places + 1, -1)
             word, text, place = _starts(words, WINDOW)
@@ -120,7 +120,7 @@ def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
         words = words_of(step.column(0))
         for s, e, found in zip(words.first, words.first[1:], step.column(1).to_pylist()):
             change = np.zeros(e - s + 1, np.int64)
-            places = np.frombuffer(b"".join(found), "<i4")
+            places = np.frombuffer(found, "<i4")
             np.add.at(change, places, 1)
             np.add.at(change, places + WINDOW, -1)
             keep = np.flatnonzero(np.cumsum(change[:-1]) == 0) + s
