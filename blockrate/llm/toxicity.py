@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockrate.llm.tables import read_table, steps
+from blockrate.llm.tables import read_table, steps, stored
 
 THRESHOLD = 0.3
 
@@ -79,18 +79,21 @@ def matcher(stems: tuple[str, ...] = ()) -> re.Pattern:
 # that is not listed keeps the state and writes what it read.
 NEGATION = ("plain", {
     ("plain", "n"): ("denied", ""), ("denied", "n"): ("plain", ""),
-    ("denied", "i"): ("plain", "d"), ("denied", "k"): ("plain", "d")})
+    ("denied", "i"): ("plain", "d"), ("denied", "k"): ("plain", "d"),
+    ("denied", "l"): ("plain", "d")})
 REPORTED_SPEECH = ("own", {
     ("own", "r"): ("theirs", ""), ("theirs", "r"): ("theirs", ""),
-    ("theirs", "i"): ("theirs", "q"), ("theirs", "k"): ("theirs", "q")})
+    ("theirs", "i"): ("theirs", "q"), ("theirs", "k"): ("theirs", "q"),
+    ("theirs", "l"): ("theirs", "p")})
 TARGET = ("open", {
     ("open", "t"): ("aimed", ""), ("aimed", "t"): ("aimed", ""),
-    ("aimed", "i"): ("aimed", "I"), ("aimed", "k"): ("aimed", "K")})
+    ("aimed", "i"): ("aimed", "I"), ("aimed", "k"): ("aimed", "K"),
+    ("aimed", "l"): ("aimed", "L")})
 
 # What a written symbol adds to the score of its clause: an insult, an aimed
-# insult, a threat, an aimed threat, something denied, something reported, a word
-# of a learned stem.
-WEIGHTS = {"l": 0.5, "i": 1.0, "I": 1.25, "k": 0.25, "K": 1.5, "d": 0.25, "q": 0.75}
+# insult, a threat, an aimed threat, something denied, something reported, and a learned
+# insult that is plain, aimed or reported.
+WEIGHTS = {"l": 0.5, "L": 0.75, "p": 0.4, "i": 1.0, "I": 1.25, "k": 0.25, "K": 1.5, "d": 0.25, "q": 0.75}
 # Scores of a document from which one more step of the fitted curve counts.
 LEVELS = (0.25, 0.75, 1.5, 2.5, 4.0)
 
@@ -129,18 +132,35 @@ def clause_scores(text: str, match: re.Pattern = matcher()) -> list[float]:
     return [*scores, score] if score else scores
 
 
-def insulting_stems(texts: list[tuple[str, int]]) -> tuple[str, ...]:
-    """Beginnings of words that pile up in toxic texts without a listed insult.
+def text_stems(text: str) -> list[str]:
+    """Beginnings of three or more words of a text without a listed insult."""
+    if clause_scores(text):
+        return []
+    words = Counter(w[:STEM_LETTERS] for w in re.findall(r"[^\W\d_]{5,}", text.lower()))
+    return [stem for stem, n in words.items() if n >= 3]
 
-    A stem counts for a text in which three words begin with it.  It is learned
-    if five toxic texts have it and at most a third as many others.
+
+def insulting_stems(texts: DataFrame) -> tuple[str, ...]:
+    """Beginnings of words that pile up in toxic texts, from labelled ``texts`` (text, toxic).
+
+    A stem is learned if five toxic texts have it and at most a third as many others.  The
+    stems are counted by Spark; only the learned ones come to the driver.
     """
-    found = {0: Counter(), 1: Counter()}
-    for text, toxic in texts:
-        if not clause_scores(text):
-            words = Counter(w[:STEM_LETTERS] for w in re.findall(r"[^\W\d_]{5,}", text.lower()))
-            found[int(toxic > 0)].update(stem for stem, n in words.items() if n >= 3)
-    return tuple(sorted(s for s, n in found[1].items() if n >= 5 and n >= 3 * found[0][s]))
+
+    def stems(batches):
+        for step in steps(batches):
+            found = [(stem, toxic) for text, toxic in zip(*(c.to_pylist() for c in step.columns))
+                     for stem in text_stems(text)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.bool_())],
+                names=["stem", "toxic"])
+
+    found = texts.where("text is not null").select("text", F.col("toxic") > 0).mapInArrow(
+        stems, "stem string, toxic boolean")
+    learned = found.groupBy("stem").agg(
+        F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")).where(
+        "bad >= 5 and bad >= 3 * good")
+    return tuple(sorted(row.stem for row in learned.collect()))
 
 
 def held_out() -> F.Column:
@@ -168,6 +188,12 @@ def match_texts(docs: DataFrame, stems: tuple[str, ...] = ()) -> DataFrame:
     return docs.mapInArrow(match, docs.select("*", F.lit(0.0).alias("strength")).schema)
 
 
+def known_labels(labels: DataFrame) -> DataFrame:
+    """``(doc_id, toxic)`` of the labelled documents that may be learned from."""
+    return labels.where(F.col("toxic").isNotNull() & ~held_out()).groupBy("doc_id").agg(
+        F.max("toxic").alias("toxic"))
+
+
 def level(strength) -> F.Column:
     return sum((F.col(strength) >= x).cast("int") for x in LEVELS)
 
@@ -178,9 +204,7 @@ def fitted_curve(matched: DataFrame, labels: DataFrame) -> list[float]:
     Learned from all labelled documents that are not held out; a level without
     any leans on the levels next to it.
     """
-    known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(
-        F.max("toxic").alias("toxic"))
-    counted = matched.where(~held_out()).join(known, "doc_id").groupBy(
+    counted = matched.join(known_labels(labels), "doc_id").groupBy(
         level("strength").alias("level")).agg(F.count("*"), F.sum("toxic")).collect()
     rows, toxic = np.zeros(len(LEVELS) + 1), np.zeros(len(LEVELS) + 1)
     for at, n, bad in counted:
@@ -204,18 +228,16 @@ def score_toxicity(matched: DataFrame, curve: list[float]) -> DataFrame:
     within = F.col("strength") / (F.col("strength") + 1)
     score = F.least(chance + 0.001 * within, F.lit(1.0))
     return matched.withColumn("score", score).withColumn(
-        "predicted", (chance >= THRESHOLD).cast("int"))
+        "predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of every document; null and empty texts match nothing."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    sample = docs.where(~held_out()).join(labels.where("toxic is not null"), "doc_id").where(
-        "text is not null").orderBy(F.xxhash64("doc_id")).limit(STEM_DOCUMENTS)
-    stems = insulting_stems([(r.text, r.toxic) for r in sample.select("text", "toxic").collect()])
-    matched = match_texts(docs, stems).drop("text")
-    learned = match_texts(docs.where(~held_out()).join(
-        labels.select("doc_id").distinct(), "doc_id", "left_semi"), stems).drop("text")
-    scored = score_toxicity(matched, fitted_curve(learned, labels))
+    # The documents to learn from are chosen by their labels, before any text is read.
+    sample = known_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(STEM_DOCUMENTS)
+    stems = insulting_stems(docs.join(F.broadcast(sample), "doc_id"))
+    matched = stored(match_texts(docs, stems).drop("text"), "matched")
+    scored = score_toxicity(matched, fitted_curve(matched, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")

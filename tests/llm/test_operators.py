@@ -290,8 +290,18 @@ def test_odd_and_empty_tables(odd, name):
     assert OPERATORS[name](odd.limit(0)).count() == 0
 
 
-def test_stems_are_learned_from_labels():
-    toxic = [("zorgla zorgli zorglo at last", 1)] * 6
-    stems = toxicity.insulting_stems(toxic + [("plainly plainer plainest words", i % 2) for i in range(12)])
+def test_stems_are_learned_from_labels(spark):
+    rows = [("zorgla zorgli zorglo at last", 1)] * 6
+    rows += [("plainly plainer plainest words", i % 2) for i in range(12)] + [(None, 1), ("", 0)]
+    stems = toxicity.insulting_stems(spark.createDataFrame(rows, "text string, toxic int"))
     assert stems == ("zorg",)
-    assert toxicity.clause_scores("A zorglu. Fine!", toxicity.matcher(stems)) == [0.5]
+    plain, denied, reported, aimed = (toxicity.clause_scores(text, toxicity.matcher(stems)) for text in (
+        "A zorglu. Fine!", "Not a zorglu.", "She said zorglu.", "You zorglu!"))
+    assert denied < reported < plain == [0.5] < aimed
+
+
+def test_prediction_follows_the_score(spark):
+    # The chance itself is just below the threshold.
+    matched = spark.createDataFrame([(1, 9.0), (2, 0.0)], "doc_id bigint, strength double")
+    found = toxicity.score_toxicity(matched, [0.2995] * 6).orderBy("doc_id").collect()
+    assert [(r.score >= 0.3, r.predicted) for r in found] == [(True, 1), (False, 0)]
