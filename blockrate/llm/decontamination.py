@@ -26,6 +26,8 @@ from blockrate.llm.words import BASE, INVERSE, powers
 GRAM = 12
 # Edits allowed for each hundred bytes of an item.
 EDITS_PERCENT = 5
+# Text bytes searched at a time; the search holds some forty bytes for each.
+STEP_BYTES = 512 << 10
 # Benchmark bytes that one pass over the documents looks for.
 BLOCK_BYTES = 16 << 20
 TABLE_BITS = 22
@@ -188,7 +190,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def search(batches, shared=shared):
             passages = shared.value
-            for step in steps(batches):
+            for step in steps(batches, size=STEP_BYTES):
                 names, texts = step.column(0), step.column(1)
                 places = defaultdict(list)
                 for t, *found in passages.find(*text_bytes(folded_texts(texts))):
@@ -218,7 +220,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(Passages(items))
 
         def clean(batches, shared=shared):
-            for step in steps(batches):
+            for step in steps(batches, size=STEP_BYTES):
                 keep = np.ones(step.num_rows, bool)
                 texts = pc.fill_null(step.column("text"), "")
                 keep[[t for t, *_ in shared.value.find(*text_bytes(folded_texts(texts)))]] = False
