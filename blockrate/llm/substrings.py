@@ -9,15 +9,21 @@ with equal content, two stand for all.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockrate.llm.dealing import groups_of, slices_for
 from blockrate.llm.suffixes import BLOCK, repeated_starts
-from blockrate.llm.tables import read_table, shuffle_partitions, steps, stored, text_bytes
+from blockrate.llm.tables import (
+    discard,
+    read_table,
+    shuffle_partitions,
+    steps,
+    stored,
+    text_bytes,
+)
 from blockrate.llm.words import BASE, INVERSE, mixed, powers
 
 WINDOW_BYTES = 200
@@ -26,6 +32,8 @@ GRAM_BYTES = 32
 NAMING_BYTES = 1 << 19
 # Bytes of stretches that one suffix table takes, whole names at a time.
 TABLE_BYTES = 1 << 18
+# Stretches that are handed back to Spark at a time.
+BATCH_ROWS = 1 << 16
 
 
 def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -70,22 +78,88 @@ def stretches(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.nd
     return text, begin - offsets[text], count, anchor - begin, grams[anchor], content
 
 
+def packed(slot: np.ndarray, known: bool, rows: np.ndarray, places: np.ndarray,
+           names: np.ndarray, contents: np.ndarray) -> pa.RecordBatch:
+    """Stretches as one row for each slice, so that each costs a few bytes."""
+    order = np.argsort(slot, kind="stable")
+    slot = slot[order]
+    first, sizes = groups_of(slot)
+    found = []
+    for own in (order[s:s + n] for s, n in zip(first, sizes)):
+        # Bytes of equal weight side by side: the upper ones are zeros and compress.
+        planes = np.ascontiguousarray(places[:, own], "<u4").view(np.uint8)
+        planes = planes.reshape(3, -1, 4).transpose(0, 2, 1)
+        found.append((rows[own].tobytes(), planes.tobytes(), names[own].tobytes(),
+                      contents[own].tobytes()))
+    columns = zip(*found) if found else [[]] * 4
+    return pa.RecordBatch.from_arrays(
+        [pa.array(slot[first].astype(np.int32)), pa.array([known] * len(first), pa.bool_()),
+         *(pa.array(c, pa.binary()) for c in columns)],
+        names=["slice", "known", "rows", "places", "names", "contents"])
+
+
 def named_stretches(texts: DataFrame, window: int) -> DataFrame:
-    """All stretches of all texts, without their bytes."""
+    """The stretches whose name stands more than once in all texts, without their bytes.
+
+    Most names stand once, so names are counted first, on packed rows.  Names that
+    one step of a task finds repeated are settled there: it sends one of their
+    stretches to the count, however many there are.
+    """
+    slices = slices_for(texts)
 
     def make(batches):
         for step in steps(batches, "text", NAMING_BYTES):
             data, offsets = text_bytes(step.column(1))
             text, start, count, lead, name, content = stretches(data, offsets, window)
-            yield pa.RecordBatch.from_arrays(
-                [step.column(0).take(pa.array(text)), pa.array(start.astype(np.int32)),
-                 pa.array(count.astype(np.int32)), pa.array(lead.astype(np.int32)),
-                 pa.array(name.astype(np.uint64).view(np.int64)),
-                 pa.array(content.astype(np.uint64).view(np.int64))],
-                names=["row_", "start", "count", "lead", "name", "content"])
+            rows = step.column(0).to_numpy()[text]
+            order = np.argsort(name, kind="stable")
+            first, sizes = groups_of(name[order])
+            heads = np.zeros(len(order), bool)
+            heads[first] = True
+            repeated = np.repeat(sizes > 1, sizes)
+            slot = (name[order].astype(np.uint64) % np.uint64(slices)).astype(np.int64)
+            fields = rows, np.stack([start, count, lead]), name.astype(np.uint64), \
+                content.astype(np.uint64)
+            # Slices below zero need no count.
+            for known, where, chosen in ((False, slot, heads & ~repeated),
+                                         (True, slot, heads & repeated),
+                                         (True, -1 - slot, ~heads)):
+                yield packed(where[chosen], known, *(x[..., order[chosen]] for x in fields))
+
+    def count(batches):
+        parts = []
+        for batch in batches:
+            for row in batch.to_pylist():
+                names = np.frombuffer(row["names"], np.uint64)
+                planes = np.frombuffer(row["places"], np.uint8).reshape(3, 4, -1)
+                part = (names, np.frombuffer(row["contents"], np.uint64),
+                        np.frombuffer(row["rows"], np.int64),
+                        np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[..., 0])
+                if row["slice"] < 0:
+                    yield unpacked(*part)
+                else:
+                    parts.append((*part, np.full(len(names), row["known"])))
+        if parts:
+            names, contents, rows, places, known = (
+                np.concatenate(x, axis=-1) for x in zip(*parts))
+            parts.clear()
+            order = np.argsort(names)
+            _, sizes = groups_of(names[order])
+            own = order[np.repeat(sizes > 1, sizes) | known[order]]
+            for s in range(0, len(own), BATCH_ROWS):
+                run = own[s:s + BATCH_ROWS]
+                yield unpacked(names[run], contents[run], rows[run], places[:, run])
+
+    def unpacked(names, contents, rows, places):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(rows), *(pa.array(x.astype(np.int32)) for x in places),
+             pa.array(names.view(np.int64)), pa.array(contents.view(np.int64))],
+            names=["row_", "start", "count", "lead", "name", "content"])
 
     return texts.select("row_", "text").mapInArrow(
-        make, "row_ bigint, start int, count int, lead int, name bigint, content bigint")
+        make, "slice int, known boolean, rows binary, places binary, names binary, contents binary"
+    ).repartition(slices, "slice").mapInArrow(
+        count, "row_ bigint, start int, count int, lead int, name bigint, content bigint")
 
 
 def compared(texts: DataFrame, places: DataFrame, window: int) -> DataFrame:
@@ -154,13 +228,14 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     place = F.struct("row_", "start", "count", "lead")
     kinds = named.groupBy("name", "content").agg(
         F.count("*").alias("copies"), F.min(place).alias("first"), F.max(place).alias("last"))
-    names = kinds.groupBy("name").agg(F.sum("copies").alias("all")).where("all > 1")
     places = F.when(F.col("copies") > 1, F.array("first", "last")).otherwise(F.array("first"))
-    kinds = stored(kinds.join(names, "name").select(
-        "name", "content", F.explode(places).alias("at")), "kinds")
+    kinds = stored(kinds.select("name", "content", F.explode(places).alias("at")), "kinds")
     known = compared(texts, kinds.select("name", "content", "at.*"), window)
-    return stored(named.join(known, ["name", "content"]).groupBy("row_").agg(
+    spans = stored(named.join(known, ["name", "content"]).groupBy("row_").agg(
         F.collect_list(F.struct("start", "count", "starts")).alias("spans")), "spans")
+    discard(named)
+    discard(kinds)
+    return spans
 
 
 def removed_runs(spans: list[dict] | None, size: int, window: int) -> np.ndarray:

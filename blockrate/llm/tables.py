@@ -5,15 +5,19 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from blockrate.session import work_dir
+from blockrate.storage import fs_for, qualified
 
 # Text bytes that one step of a Python task holds at a time.
 STEP_BYTES = 4 << 20
+# Folders of the tables written by ``stored``.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -31,7 +35,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(path)
     # Shuffle files go once the driver's JVM has dropped their plans.
     spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``stored`` wrote in this run, once nothing reads it any more."""
+    fs, path = fs_for(qualified(table.sparkSession, _FOLDERS.pop(table)))
+    fs.delete_dir(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

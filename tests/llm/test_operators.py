@@ -87,11 +87,16 @@ def test_repeated_strings_match_counting(docs, rows):
 def test_suffix_table_decides_on_exact_copies(spark, monkeypatch):
     text = "".join(random.Random(6).choices("abcdefgh ", k=900))
     docs = spark.createDataFrame([(1, text), (2, text), (3, text[::-1])], "doc_id bigint, text string")
-    tables, compared = [], substrings.compared
-    monkeypatch.setattr(substrings, "compared", lambda *a: tables.append(compared(*a)) or tables[-1])
+    decided, compared = [], substrings.compared
+
+    def recorded(*arguments):
+        table = compared(*arguments)
+        decided.extend(table.collect())
+        return table
+
+    monkeypatch.setattr(substrings, "compared", recorded)
     found = {r.doc_id: r for r in substrings.remove_repeated_strings(docs).collect()}
     assert [len(found[i].kept_bytes) for i in (1, 2, 3)] == [0, 0, 900]
-    decided = tables[0].collect()
     assert decided and all(r.starts is None for r in decided)
 
 
