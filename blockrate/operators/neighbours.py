@@ -16,6 +16,7 @@ from blockrate.operators.statistics import BLOCK_KEY
 from blockrate.session import work_dir
 from blockrate.sources.availability import load_offers
 from blockrate.sources.census import outline_bounds, read_census_blocks
+from blockrate.sources.tables import kept
 
 # Technologies that an upgrade replaces, and those that it brings.
 OLD_TECHNOLOGIES = (10, 71)
@@ -98,12 +99,6 @@ def neighbouring_boxes(boxes: DataFrame) -> DataFrame:
         F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
-def _kept(df: DataFrame, folder: str) -> DataFrame:
-    path = posixpath.join(folder, uuid.uuid4().hex)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def connected_areas(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(id, area)``: each node with the smallest id that chains of ``links`` (a, b) reach.
 
@@ -112,18 +107,18 @@ def connected_areas(nodes: DataFrame, links: DataFrame) -> DataFrame:
     number of rounds grows with the logarithm of an area's length.
     """
     folder = posixpath.join(work_dir(nodes.sparkSession), "areas", uuid.uuid4().hex)
-    both = _kept(links.union(links.select("b", "a")), folder)
-    areas = _kept(nodes.select("id", F.col("id").alias("area")), folder)
+    both = kept(links.union(links.select("b", "a")), folder)
+    areas = kept(nodes.select("id", F.col("id").alias("area")), folder)
     while True:
         near = both.join(areas.toDF("b", "next"), "b").groupBy("a").agg(F.min("next").alias("next"))
         met = areas.join(near.withColumnRenamed("a", "id"), "id").groupBy("area").agg(
             F.min("next").alias("next")).where("next < area")
-        met = _kept(met, folder)
+        met = kept(met, folder)
         if met.isEmpty():
             return areas
         further = met.toDF("next", "last")
         joined = met.join(further, "next", "left").select("area", F.coalesce("last", "next").alias("next"))
-        areas = _kept(areas.join(joined, "area", "left").select(
+        areas = kept(areas.join(joined, "area", "left").select(
             "id", F.coalesce("next", "area").alias("area")), folder)
 
 
@@ -148,7 +143,7 @@ def unserved_project_areas(spark: SparkSession, base_dir: str) -> DataFrame:
     boxes = census.select(F.col("STATEFP20").alias("state_fips"), F.col("GEOID20").alias("block_geoid"),
                           *outline_bounds(F.col("geometry")))
     folder = posixpath.join(work_dir(spark), "areas", uuid.uuid4().hex)
-    return project_areas(_kept(values.join(boxes, list(BLOCK_KEY)), folder))
+    return project_areas(kept(values.join(boxes, list(BLOCK_KEY)), folder))
 
 
 TECHNOLOGY_UPGRADE_BLOCKS_SQL = RATED_CTE + """,

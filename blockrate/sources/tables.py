@@ -9,6 +9,8 @@ job below is a plain DataFrame plan.
 from __future__ import annotations
 
 import os
+import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,3 +25,10 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one staged Parquet table."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def kept(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to a new table in ``folder`` and read it back, which ends its lineage."""
+    path = posixpath.join(folder, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
