@@ -4,7 +4,7 @@ An item of ``m`` characters that occurs with at most ``e`` edits shares at least
 ``m - q + 1 - q * e`` of its q-grams with the place where it occurs, and all of
 them lie on diagonals at most ``e`` apart.  So shared q-grams are counted in
 overlapping bands of diagonals, and only bands that meet this bound are aligned
-with the item, within the band.
+with the item, within the band.  Items too short for this bound have shorter q-grams.
 
 Letter case makes no difference: items and texts are compared in their folded
 forms, and the places found are those in the text as given.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from blockrate.llm.tables import read_table, steps, text_bytes
 from blockrate.llm.words import BASE, INVERSE, powers
 
+# Longest q-grams, in bytes.
 GRAM = 12
 # Edits allowed for each hundred bytes of an item.
 EDITS_PERCENT = 5
@@ -54,14 +55,14 @@ def given_places(text: bytes, places: np.ndarray) -> np.ndarray:
                       given[np.minimum(letter + 1, len(letters))])
 
 
-def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of each run of ``GRAM`` bytes."""
-    n = len(data) - GRAM + 1
+def gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
+    """A hash of each run of ``gram`` bytes."""
+    n = len(data) - gram + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=sums[1:])
-    return (sums[GRAM:] - sums[:-GRAM]) * powers(INVERSE, n)
+    return (sums[gram:] - sums[:-gram]) * powers(INVERSE, n)
 
 
 def edits_within(pattern: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, int, int]:
@@ -87,16 +88,27 @@ def edits_within(pattern: np.ndarray, text: np.ndarray, budget: int) -> tuple[in
     return int(costs[end]), int(origins[end]), end
 
 
+def edit_budget(size: int) -> int:
+    """Edits that an item of ``size`` bytes may have."""
+    return size * EDITS_PERCENT // 100
+
+
+def gram_size(size: int) -> int:
+    """Length of the q-grams of an item: it shares one at least, whatever its edits."""
+    return min(GRAM, size // (edit_budget(size) + 1))
+
+
 class Passages:
-    """Benchmark items indexed by their q-grams."""
+    """Folded benchmark items of one q-gram length, indexed by their q-grams."""
 
-    def __init__(self, items: list[tuple[int, bytes]]):
+    def __init__(self, items: list[tuple[int, bytes]], gram: int):
+        self.gram = gram
         self.names = [name for name, _ in items]
-        self.texts = [np.frombuffer(folded(text), np.uint8) for _, text in items]
-        self.budgets = np.array([len(t) * EDITS_PERCENT // 100 for _, t in items], np.int64)
+        self.texts = [np.frombuffer(text, np.uint8) for _, text in items]
         sizes = np.array([len(t) for t in self.texts], np.int64)
-        self.bounds = np.maximum(1, sizes - GRAM + 1 - GRAM * self.budgets)
-        grams = [gram_hashes(t) for t in self.texts]
+        self.budgets = np.array([edit_budget(len(t)) for t in self.texts], np.int64)
+        self.bounds = sizes - gram + 1 - gram * self.budgets
+        grams = [gram_hashes(t, gram) for t in self.texts]
         hashes = np.concatenate([np.zeros(0, np.uint64), *grams])
         item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])
@@ -110,7 +122,7 @@ class Passages:
 
     def find(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         """(text, item, edits, start, end) of each item's best place in each folded text."""
-        hashes = gram_hashes(data)
+        hashes = gram_hashes(data, self.gram)
         at = np.flatnonzero(self.present[self.slot(hashes)])
         low = np.searchsorted(self.hashes, hashes[at], side="left")
         counts = np.searchsorted(self.hashes, hashes[at], side="right") - low
@@ -118,7 +130,7 @@ class Passages:
         own = np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
         at, item, place = np.repeat(at, counts), self.item[own], self.place[own]
         text = np.searchsorted(offsets, at, side="right") - 1
-        fits = at + GRAM <= offsets[text + 1]
+        fits = at + self.gram <= offsets[text + 1]
         at, item, place, text = at[fits], item[fits], place[fits], text[fits]
         budget = self.budgets[item]
         width = 2 * (budget + 1)
@@ -158,14 +170,31 @@ class Passages:
         return max((len(t) for t in self.texts), default=0)
 
 
+class Benchmark:
+    """Benchmark items of any length."""
+
+    def __init__(self, items: list[tuple[int, bytes]]):
+        groups = defaultdict(list)
+        for name, text in items:
+            text = folded(text)
+            groups[gram_size(len(text))].append((name, text))
+        self.groups = [Passages(own, gram) for gram, own in groups.items()]
+
+    def find(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
+        """(text, item name, edits, start, end) of each item's best place in each folded text."""
+        data, offsets = text_bytes(folded_texts(texts))
+        return [(t, group.names[i], *place) for group in self.groups
+                for t, i, *place in group.find(data, offsets)]
+
+
 def item_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES):
     """Benchmark items in blocks of bounded size, for one pass each.
 
-    Items shorter than one q-gram, or null, mark nothing.
+    Empty items, or null, mark nothing.
     """
     held, size = [], 0
     rows = benchmark.select("item_id", F.col("text").cast("binary")).where(
-        F.octet_length("text") >= GRAM).distinct()
+        F.octet_length("text") > 0).distinct()
     for name, text in rows.toLocalIterator():
         held.append((name, bytes(text)))
         size += len(text)
@@ -186,21 +215,20 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = None
     schema = "doc_id bigint, item_id bigint, edits bigint, start_byte bigint, end_byte bigint"
     for items in item_blocks(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(Passages(items))
+        shared = docs.sparkSession.sparkContext.broadcast(Benchmark(items))
 
         def search(batches, shared=shared):
-            passages = shared.value
             for step in steps(batches, size=STEP_BYTES):
                 names, texts = step.column(0), step.column(1)
                 places = defaultdict(list)
-                for t, *found in passages.find(*text_bytes(folded_texts(texts))):
+                for t, *found in shared.value.find(texts):
                     places[t].append(found)
                 rows = []
                 for t, found in places.items():
                     spans = given_places(texts[t].cast(pa.binary()).as_py(),
                                          np.array([x[2:] for x in found]))
-                    rows += [(names[t].as_py(), passages.names[i], edits, *span)
-                             for (i, edits, *_), span in zip(found, spans.tolist())]
+                    rows += [(names[t].as_py(), item, edits, *span)
+                             for (item, edits, *_), span in zip(found, spans.tolist())]
                 if rows:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, pa.int64()) for c in zip(*rows)],
@@ -217,13 +245,13 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and empty texts stay.  Each block of items is one pass without a shuffle.
     """
     for items in item_blocks(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(Passages(items))
+        shared = docs.sparkSession.sparkContext.broadcast(Benchmark(items))
 
         def clean(batches, shared=shared):
             for step in steps(batches, size=STEP_BYTES):
                 keep = np.ones(step.num_rows, bool)
                 texts = pc.fill_null(step.column("text"), "")
-                keep[[t for t, *_ in shared.value.find(*text_bytes(folded_texts(texts)))]] = False
+                keep[[t for t, *_ in shared.value.find(texts)]] = False
                 yield step.filter(pa.array(keep))
 
         docs = docs.mapInArrow(clean, docs.schema)

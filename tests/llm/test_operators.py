@@ -222,6 +222,36 @@ def test_benchmark_items_with_edits(spark):
     assert {r.doc_id for r in kept} == {3, 4, 5, 6}
 
 
+def least_edits(item, text):
+    """Edits between ``item`` and the part of ``text`` that is closest to it."""
+    costs = [0] * (len(text) + 1)
+    for symbol in item:
+        row = [costs[0] + 1]
+        for k, other in enumerate(text):
+            row.append(min(costs[k] + (symbol != other), costs[k + 1] + 1, row[k] + 1))
+        costs = row
+    return min(costs)
+
+
+def test_benchmark_items_of_any_length_match_edit_distance():
+    rng = random.Random(8)
+    items = [(n, "".join(rng.choices("abcdefghijklmnop", k=n)).encode()) for n in range(1, 61)]
+    texts = []
+    for _ in range(4):
+        parts = []
+        for n, item in rng.sample(items, 14):
+            edited = bytearray(item)
+            for _ in range(rng.choice([0, n // 20, n // 20, n // 20 + 1])):
+                # An edit in the middle breaks the most q-grams.
+                place = len(edited) // 2 + rng.randint(-1, 0)
+                edited[place:place + rng.randint(0, 1)] = rng.choice([b"", b"z"])
+            parts.append(bytes(edited))
+        texts.append(b"qq".join(parts))
+    found = decontamination.Benchmark(items).find(pa.array([t.decode() for t in texts]))
+    expected = {(t, n, least_edits(item, text)) for t, text in enumerate(texts) for n, item in items}
+    assert {x[:3] for x in found} == {x for x in expected if x[2] <= x[1] * 5 // 100}
+
+
 def test_benchmark_items_in_other_letter_case(spark):
     item = "Größere Éléphants straßauf, straßab: où vont-ils tous après la fête du café?"
     # "İ" and the Kelvin sign change their length in bytes with their case.
