@@ -14,7 +14,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockrate.llm.tables import read_table, shuffle_partitions, steps
@@ -73,13 +73,24 @@ def text_sketches(texts: pa.Array, size: int = SKETCH_SIZE) -> list[np.ndarray]:
     return [s[:size] for s in shingle_sets(words_of(texts))]
 
 
-def _range_of(column, bounds: list[int], first: int = 0):
-    """The number of bounds at or below the column, by halving."""
-    if not bounds:
-        return F.lit(first)
-    middle = len(bounds) // 2
-    return F.when(column < bounds[middle], _range_of(column, bounds[:middle], first)).otherwise(
-        _range_of(column, bounds[middle + 1:], first + middle + 1))
+def _looked_up(column: str, keys: list[int], find) -> Column:
+    """What ``find(keys, values)`` gives for each value; only the column itself leaves the JVM.
+
+    ``keys`` has one entry for each shuffle partition at most.
+    """
+    keys = np.array(keys, np.int64)
+    return F.arrow_udf(lambda values: pa.array(find(keys, values.to_numpy()), pa.int32()), "int")(column)
+
+
+def _range_of(bounds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The number of bounds at or below each value."""
+    return np.searchsorted(bounds, values, side="right").astype(np.int32)
+
+
+def _place_of(heads: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The place of each value among the heads, or -1."""
+    place = np.searchsorted(heads, values, side="right") - 1
+    return np.where((place >= 0) & (heads[place] == values), place, -1).astype(np.int32)
 
 
 def with_successors(docs: DataFrame) -> DataFrame:
@@ -94,13 +105,18 @@ def with_successors(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), order.alias("order"))
     shares = [i / parts for i in range(1, parts)]
     bounds = rows.select(F.percentile_approx("order", shares, 10_000)).first()[0] or []
-    rows = rows.withColumn("span", _range_of(F.col("order"), sorted(set(bounds))))
+    rows = rows.withColumn("span", _looked_up("order", sorted(set(bounds)), _range_of))
     heads = sorted(rows.groupBy("span").agg(F.min("order")).collect())
     own = F.struct("span", F.lit(False).alias("ahead"))
-    places = F.array(own)
-    for (_, head), (span, _) in zip(heads, [heads[-1], *heads[:-1]] if heads else []):
-        lent = F.struct(F.lit(span).alias("span"), F.lit(True).alias("ahead"))
-        places = F.when(F.col("order") == head, F.array(own, lent)).otherwise(places)
+    if heads:
+        # The first row of each range is lent to the range before it.
+        spans = [span for span, _ in heads]
+        borrowers = F.lit([spans[-1], *spans[:-1]])
+        rows = rows.withColumn("head", _looked_up("order", [head for _, head in heads], _place_of))
+        lent = F.struct(F.get(borrowers, "head").alias("span"), F.lit(True).alias("ahead"))
+        places = F.when(F.col("head") >= 0, F.array(own, lent)).otherwise(F.array(own))
+    else:
+        places = F.array(own)
     dealt = rows.withColumn("place", F.explode(places)).select(
         "place.span", "place.ahead", "doc_id", "order", "text")
     return dealt.repartition(parts, "span").sortWithinPartitions(

@@ -277,6 +277,16 @@ def test_clauses_decide_toxicity():
     assert score("An idiotically fine loserville") == []
 
 
+def test_fingerprints_plan_with_many_partitions(spark, docs):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5000")
+    try:
+        plan = fingerprints.with_successors(docs)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(plan) < 100_000
+
+
 def test_fingerprints_estimate_and_merge(docs, rows):
     rng = np.random.default_rng(2)
     a = rng.integers(0, 2**63, 3000, dtype=np.uint64) * 2
