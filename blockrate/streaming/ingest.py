@@ -1,12 +1,12 @@
 """Streaming ingest of availability filings into live per-block counts.
 
-Rows arrive as files.  Each offer emits up to four *marks* for its location:
-``any`` (an offer exists), ``rated`` (a rated offer exists), ``ge1`` (a rated
-offer scores at least 1) and ``ge2`` (a rated offer scores 2).  Marks are
-de-duplicated in the state store, after which counting marks per block gives
-exact distinct-location counts: served = ``ge2``, underserved = ``ge1 − ge2``.
-Marks only ever get added, so arrival order and repeated lines cannot change
-the result, and no watermark is needed for exactness.
+Rows arrive as files.  Each offer gives its location a *level*: 0 for an offer
+of an unrated technology, 1 for a rated offer, 2 and 3 for a rated offer that
+scores 1 and 2.  The state store holds one entry per block, the set of its
+locations with their levels, from which the distinct-location counts are exact:
+a location counts by its highest level.  Sets only ever grow, so arrival order
+and repeated lines cannot change the result, and no watermark is needed for
+exactness.
 
 Updated block rows are written per micro-batch into ``<table>/batch_id=N``,
 overwriting that batch's folder, so a batch replayed after a restart replaces
@@ -46,29 +46,28 @@ BLOCK_COUNTS_SCHEMA = T.StructType([
 
 
 def location_marks(offer_rows: DataFrame, policy: ServicePolicy = DEFAULT_POLICY) -> DataFrame:
-    """(state_fips, block_geoid, location_id, mark) for every offer."""
-    rated = F.coalesce(tech_qualifies("technology", policy), F.lit(False))
+    """(state_fips, block_geoid, location_id, level) of every offer."""
     score = service_score("download", "upload", "low_latency_flag", policy)
-    marks = F.array(
-        F.lit("any"),
-        F.when(rated, F.lit("rated")),
-        F.when(rated & (score >= 1), F.lit("ge1")),
-        F.when(rated & (score == 2), F.lit("ge2")),
-    )
+    level = F.when(tech_qualifies("technology", policy), score + 1).otherwise(F.lit(0))
     return offer_rows.select(
-        "state_fips", "block_geoid", "location_id",
-        F.explode(F.filter(marks, lambda m: m.isNotNull())).alias("mark"))
+        "state_fips", "block_geoid", "location_id", level.cast("tinyint").alias("level"))
 
 
 def block_counts(marks: DataFrame) -> DataFrame:
-    """Exact per-block counts from de-duplicated marks (batch or stream)."""
-    unique = marks.dropDuplicates(["state_fips", "block_geoid", "location_id", "mark"])
-    n = {m: F.count_if(F.col("mark") == m).cast("bigint") for m in ("any", "rated", "ge1", "ge2")}
-    return unique.groupBy("state_fips", "block_geoid").agg(
-        n["any"].alias("offer_locations"),
-        n["rated"].alias("rated_bsls"),
-        n["ge2"].alias("total_served"),
-        (n["ge1"] - n["ge2"]).alias("total_underserved"),
+    """Exact per-block counts of locations by their highest level (batch or stream)."""
+    blocks = marks.groupBy("state_fips", "block_geoid").agg(
+        F.collect_set(F.struct("location_id", "level")).alias("_seen"))
+
+    def reaching(level: int):
+        seen = F.filter("_seen", lambda s: s["level"] >= level)
+        return F.size(F.array_distinct(F.transform(seen, lambda s: s["location_id"]))).cast("bigint")
+
+    return blocks.select(
+        "state_fips", "block_geoid",
+        reaching(0).alias("offer_locations"),
+        reaching(1).alias("rated_bsls"),
+        reaching(3).alias("total_served"),
+        (reaching(2) - reaching(3)).alias("total_underserved"),
     )
 
 

@@ -65,6 +65,19 @@ def test_streaming_ingest_is_order_and_repeat_independent(spark, scratch):
     assert rows_of(batch) == [("44", "440010302002017", 2, 1, 1, 0)]
 
 
+def test_streaming_state_grows_with_blocks_and_not_with_locations(spark, scratch):
+    blocks = ("440010302002017", "440010302002018")
+    folder = write_tables(spark, scratch, availability=[
+        offer(str(n), down=down, up=20, block=b) for b in blocks for n in range(50) for down in (10, 100)])
+    q = start_ingest(spark, os.path.join(folder, "availability.parquet"),
+                     os.path.join(scratch, "counts"), os.path.join(scratch, "cp"))
+    q.awaitTermination()
+    kept = max(sum(o["numRowsTotal"] for o in p["stateOperators"]) for p in q.recentProgress)
+    assert kept == len(blocks)
+    assert rows_of(current_block_counts(spark, os.path.join(scratch, "counts"))) == [
+        ("44", b, 50, 50, 50, 0) for b in blocks]
+
+
 def test_upsert_replaces_only_batch_states_and_is_idempotent(spark, data_root, scratch):
     tables = os.path.join(data_root, "sf0.001")
     census = read_census_blocks(spark, tables)
