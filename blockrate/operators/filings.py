@@ -21,6 +21,7 @@ from blockrate.functions.service import (
 from blockrate.functions.sql import OFFER_ROWS_CTE
 from blockrate.sources.availability import (
     FILING_COLUMNS,
+    by_block,
     filing_rows,
     load_offers,
     read_availability,
@@ -116,10 +117,10 @@ def decode_technology(spark: SparkSession, base_dir: str) -> DataFrame:
 def qualifying_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct offers of the technologies that count toward ratings."""
     o = load_offers(spark, base_dir).where(tech_qualifies("technology"))
-    return o.select(
+    return by_block(o.select(
         "state_fips", "block_geoid", "location_id", "provider_id", "brand_name", "technology",
         "download", "upload", F.col("low_latency_flag").alias("low_latency"), "class",
-    ).distinct()
+    )).distinct()
 
 
 def offer_service_score(spark: SparkSession, base_dir: str,
@@ -185,7 +186,7 @@ def duplicate_offer_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     Distinct lines are counted by grouping on (file, line) first, which keeps
     the count exact and lets a file of any size spread over many tasks.
     """
-    rows = read_availability(spark, base_dir)
+    rows = by_block(read_availability(spark, base_dir))
     per_line = rows.groupBy("source_file", *FILING_COLUMNS).agg(
         F.count("*").alias("_n"))
     per_file = per_line.groupBy("source_file").agg(
