@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from blockrate.storage import fs_for
 
-RANGE_BYTES = 32 << 20
+# A task needs about 25 times a range's bytes of memory to find its quotes and brackets.
+RANGE_BYTES = 4 << 20
 # Bytes read at a time to find the end of a feature that goes on in the next range.
 STEP_BYTES = 1 << 20
 

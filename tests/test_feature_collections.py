@@ -2,9 +2,11 @@
 
 import json
 import os
+import tracemalloc
 
 import pytest
 
+from blockrate.sources import feature_collections
 from blockrate.sources.feature_collections import read_feature_collections
 
 
@@ -43,3 +45,14 @@ def test_broken_documents_fail_by_name(spark, scratch, text):
     write(scratch, "broken.geojson", text)
     with pytest.raises(Exception, match="broken.geojson is no whole FeatureCollection"):
         read_feature_collections(spark, scratch, 50).collect()
+
+
+def test_one_range_of_a_large_document_needs_little_memory(scratch):
+    path = os.path.join(scratch, "large.geojson")
+    with open(path, "w") as out:
+        out.write('{"type":"FeatureCollection","features":[' + '{"name":"a"},' * 3_000_000 + "{}]}")
+    tracemalloc.start()
+    feature_collections._count_range(path, 0, min(feature_collections.RANGE_BYTES, os.path.getsize(path)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 256 << 20
