@@ -18,7 +18,7 @@ from blockrate.functions.service import tech_abbr, tech_qualifies
 from blockrate.operators.filings import validated_offers
 from blockrate.functions.sql import OFFER_ROWS_CTE
 from blockrate.operators.holders import LATEST_HOLDERS_CTE, with_holding_company
-from blockrate.session import work_dir
+from blockrate.session import shuffle_partitions, work_dir
 from blockrate.sources.availability import load_offers
 from blockrate.sources.providers import holder_map, read_providers
 
@@ -30,13 +30,16 @@ STAGED_COLUMNS = ("state_fips", "block_geoid", "location_id", "provider_id", "br
 def staged_offers(offer_rows: DataFrame, providers: DataFrame) -> DataFrame:
     """Distinct validated offers with holding company and technology facts."""
     valid = with_holding_company(validated_offers(offer_rows), holder_map(providers))
-    return valid.select(
+    rows = valid.select(
         "state_fips", "block_geoid", "location_id", "provider_id", "brand_name",
         "holding_company", "technology",
         tech_abbr("technology").alias("tech_abbr"),
         tech_qualifies("technology").alias("qualifies"),
         "download", "upload", F.col("low_latency_flag").alias("low_latency"), "class",
-    ).distinct()
+    )
+    # Ranges of blocks keep a state's rows in few tasks, so few files are written per state.
+    return rows.repartitionByRange(
+        shuffle_partitions(rows.sparkSession), "state_fips", "block_geoid").distinct()
 
 
 def write_staged(offers: DataFrame, path: str) -> DataFrame:
