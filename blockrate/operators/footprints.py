@@ -17,7 +17,7 @@ from blockrate.functions.service import (
 )
 from blockrate.functions.sql import BEST_CTE, OFFER_ROWS_CTE, RATED_CTE
 from blockrate.operators.ranking import best_offers, rated_offers
-from blockrate.sources.availability import distinct_offers, load_offers
+from blockrate.sources.availability import by_block, distinct_offers, load_offers
 
 
 def _locations():
@@ -26,11 +26,13 @@ def _locations():
 
 def brand_technology_footprint(spark: SparkSession, base_dir: str) -> DataFrame:
     """Blocks, locations and fastest download per state, technology and brand."""
-    o = load_offers(spark, base_dir)
-    return o.groupBy("state_fips", "technology", "brand_name").agg(
-        F.countDistinct("block_geoid").cast("bigint").alias("blocks"),
-        _locations().alias("locations"),
-        F.max("download").alias("max_download"),
+    key = ["state_fips", "technology", "brand_name"]
+    blocks = by_block(load_offers(spark, base_dir)).groupBy(*key, "block_geoid").agg(
+        _locations().alias("locations"), F.max("download").alias("max_download"))
+    return blocks.groupBy(*key).agg(
+        F.count("block_geoid").alias("blocks"),
+        F.sum("locations").alias("locations"),
+        F.max("max_download").alias("max_download"),
     )
 
 
