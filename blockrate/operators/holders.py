@@ -20,7 +20,7 @@ from blockrate.functions.service import (
 from blockrate.functions.sql import OFFER_ROWS_CTE, OFFERS_CTE, RATED_CTE
 from blockrate.operators.coverage import census_keys
 from blockrate.operators.ranking import rated_offers
-from blockrate.sources.availability import distinct_offers, load_offers
+from blockrate.sources.availability import by_block, distinct_offers, load_offers
 from blockrate.sources.census import read_census_blocks
 from blockrate.sources.providers import (
     dedup_lines,
@@ -120,7 +120,7 @@ def provider_footprint(
     Offers are reduced to (block, location) pairs with a served flag, set by rated
     offers scoring 2, then counted per block and per holder with plain counts.
     """
-    with_holder = with_holding_company(offer_rows, holders)
+    with_holder = with_holding_company(by_block(offer_rows), holders)
     served = F.coalesce(tech_qualifies("technology", policy), F.lit(False)) & (
         service_score("download", "upload", "low_latency_flag", policy) == 2)
     key = ["state_fips", "holding_company"]
