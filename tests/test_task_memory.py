@@ -6,6 +6,13 @@ import pytest
 
 from blockrate.operators import filings, footprints, holders, profiles, statistics
 from blockrate.plans import layers, staging
+from blockrate.sources.availability import load_offers
+from blockrate.sources.providers import read_providers
+
+
+def staged_offers(spark, tables):
+    return staging.staged_offers(load_offers(spark, tables), read_providers(spark, tables))
+
 
 JOBS = [
     filings.duplicate_offer_rows,
@@ -18,6 +25,7 @@ JOBS = [
     holders.provider_footprint_by_state,
     profiles.speed_tier_locations,
     layers.geojson_features,
+    staged_offers,
 ]
 
 
