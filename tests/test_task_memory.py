@@ -37,7 +37,12 @@ def before_first_shuffle(plan: str) -> list[list[str]]:
     for i, line in enumerate(lines):
         if " Exchange " in line:
             end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
-            below = lines[i + 1:end]
+            below, sent = [], None
+            for j in range(i + 1, end):
+                # Small tables that are sent to every task are no part of the scan.
+                if sent is None or depth[j] <= sent:
+                    sent = depth[j] if "BroadcastExchange" in lines[j] else None
+                    below.append(lines[j])
             if any("max_advertised" in s or "location_id" in s for s in below if "FileScan" in s) and not any(
                     " Exchange " in s for s in below):
                 found.append(below)
