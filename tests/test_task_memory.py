@@ -7,6 +7,7 @@ import pytest
 from blockrate.operators import filings, footprints, holders, profiles, statistics
 from blockrate.plans import layers, staging
 from blockrate.sources.availability import load_offers
+from blockrate.sources.census import read_census_blocks
 from blockrate.sources.providers import read_providers
 
 
@@ -58,6 +59,17 @@ def test_scan_tasks_neither_group_nor_sort_filings(spark, data_root, job):
         assert not [s for s in steps if "Aggregate" in s or "Sort " in s or "WindowGroupLimit" in s]
 
 
+def coverage_layer(spark, tables):
+    return layers.coverage_layer(load_offers(spark, tables), read_providers(spark, tables),
+                                 read_census_blocks(spark, tables))
+
+
+@pytest.mark.parametrize("job", [coverage_layer], ids=lambda job: job.__name__)
+def test_layers_shuffle_the_filings_once(spark, data_root, job):
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert len(before_first_shuffle(plan)) == 1
+
+
 def test_staging_writes_few_files_per_state(spark, data_root, scratch):
     path = os.path.join(scratch, "offers")
     staging.availability_staging(spark, os.path.join(data_root, "sf0.01"), path)
