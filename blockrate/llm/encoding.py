@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,19 +39,23 @@ class Ids:
     """The ids of distinct strings, joined in one array."""
 
     def __init__(self):
-        self.place: dict[str, int] = {}
+        self.place: dict[str, int] = defaultdict(count().__next__)
         self.starts = np.zeros(0, np.int64)
         self.counts = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def add(self, names: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
-        self.counts = np.concatenate([self.counts, counts])
+    def find(self, names: list[str]) -> tuple[np.ndarray, list[str]]:
+        """The place of each name, and the names that are new and need ``add`` next."""
+        known = len(self.place)
+        where = np.fromiter(map(self.place.__getitem__, names), np.int64, len(names))
+        return where, list(islice(self.place, known, None))
+
+    def add(self, ids: np.ndarray, counts: np.ndarray, order=slice(None)) -> None:
+        """Add the ids of the new names; ``order`` says where each name's own stand among them."""
+        starts = len(self.ids) + np.cumsum(counts) - counts
+        self.starts = np.concatenate([self.starts, starts[order]])
+        self.counts = np.concatenate([self.counts, counts[order]])
         self.ids = np.concatenate([self.ids, ids])
-        self.place.update(zip(names, range(len(self.place), len(self.place) + len(names))))
-
-    def find(self, names: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.place.__getitem__, names), np.int64, len(names))
 
     def joined(self, where: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The ids at ``where`` one after another; a count of 0 leaves one out."""
@@ -78,29 +84,36 @@ class TokenEncoder:
         return [np.array(x.ids, np.uint32) for x in found]
 
     def learn_pieces(self, pieces: list[str]) -> None:
-        plain = [p for p in pieces if not p.isspace()]
-        blank = [p for p in pieces if p.isspace()]
+        # White space would join the line breaks around it, so it is encoded apart.
+        blank = np.fromiter(map(str.isspace, pieces), bool, len(pieces))
+        apart = [pieces[i] for i in np.flatnonzero(blank)]
+        plain = [p for p in pieces if not p.isspace()] if apart else pieces
         ids = np.concatenate([self.pieces.ids[:0], *self.whole(
             ["\n".join(plain[i:i + JOINED_PIECES]) + "\n"
              for i in range(0, len(plain), JOINED_PIECES)])])
         breaks = np.flatnonzero(ids == self.newline)
         if len(breaks) != len(plain):
             raise ValueError("the tokenizer does not split its input by the byte-level pattern")
-        self.pieces.add(plain, ids[ids != self.newline], np.diff(breaks, prepend=-1) - 1)
-        parts = self.whole(blank)
-        self.pieces.add(blank, np.concatenate([self.pieces.ids[:0], *parts]),
-                        np.array([len(x) for x in parts], np.int64))
+        parts = self.whole(apart)
+        order = np.argsort(np.append(np.flatnonzero(~blank), np.flatnonzero(blank)))
+        self.pieces.add(np.concatenate([ids[ids != self.newline], *parts]), np.concatenate(
+            [np.diff(breaks, prepend=-1) - 1, np.array([len(x) for x in parts], np.int64)]), order)
 
     def learn(self, words: list[str]) -> None:
         """Remember the ids of words as they are encoded after a space."""
-        split = [PIECE.findall(" " + w) for w in words]
-        pieces = [p for x in split for p in x]
-        self.learn_pieces([p for p in dict.fromkeys(pieces) if p not in self.pieces.place])
-        where = self.pieces.find(pieces)
+        pieces = PIECE.findall(" " + " ".join(words))
+        first = np.flatnonzero([p[0] == " " for p in pieces])
+        if len(first) != len(words):
+            # White space at the edges of two words met in one piece.
+            split = [PIECE.findall(" " + w) for w in words]
+            pieces = [p for x in split for p in x]
+            sizes = np.fromiter(map(len, split), np.int64, len(split))
+            first = np.cumsum(sizes) - sizes
+        where, new = self.pieces.find(pieces)
+        if new:
+            self.learn_pieces(new)
         counts = self.pieces.counts[where]
-        sizes = np.fromiter(map(len, split), np.int64, len(split))
-        self.words.add(words, self.pieces.joined(where, counts),
-                       np.add.reduceat(counts, np.cumsum(sizes) - sizes))
+        self.words.add(self.pieces.joined(where, counts), np.add.reduceat(counts, first))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; null counts as empty."""
@@ -115,10 +128,10 @@ class TokenEncoder:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.words.place) + len(self.pieces.place) > REMEMBERED:
             self.words, self.pieces = Ids(), Ids()
-        new = [w for w in distinct if w not in self.words.place]
+        where, new = self.words.find(distinct)
         if new:
             self.learn(new)
-        where = self.words.find(distinct)[coded.indices.to_numpy()]
+        where = where[coded.indices.to_numpy()]
         counts = self.words.counts[where]
         heads = offsets[:-1]
         counts[heads] = 0

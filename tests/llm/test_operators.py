@@ -183,6 +183,15 @@ def test_added_tokens_are_encoded_as_by_the_tokenizer():
     assert found[1].tolist() == [plain.token_to_id("<|endoftext|>")]
 
 
+def test_white_space_between_new_words_is_encoded_as_by_the_tokenizer():
+    path = encoding.default_tokenizer()
+    plain = Tokenizer.from_file(path)
+    texts = ["a\n b", "a \nb", "\nc d\n", "a\t \tb", " e  f ", "", "\n", "g's 'h\x85 i"]
+    for own in [texts, *([t] for t in texts)]:
+        found = encoding.TokenEncoder(path).encode(pa.array(own))
+        assert [x.tolist() for x in found] == [plain.encode(t, add_special_tokens=False).ids for t in own]
+
+
 def test_coded_ids_of_every_width():
     ids = np.array([0, 255, 256, 65535, 65536, 2**32 - 1] * 300, np.uint32)
     coded = token_files.CodedIds(token_files.encode_ids(ids))
