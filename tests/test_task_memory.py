@@ -64,7 +64,12 @@ def coverage_layer(spark, tables):
                                  read_census_blocks(spark, tables))
 
 
-@pytest.mark.parametrize("job", [coverage_layer], ids=lambda job: job.__name__)
+def per_class_layer(spark, tables):
+    return layers.coverage_layer(load_offers(spark, tables), read_providers(spark, tables),
+                                 read_census_blocks(spark, tables), per_class=True)
+
+
+@pytest.mark.parametrize("job", [coverage_layer, per_class_layer], ids=lambda job: job.__name__)
 def test_layers_shuffle_the_filings_once(spark, data_root, job):
     plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert len(before_first_shuffle(plan)) == 1
