@@ -73,7 +73,8 @@ def map_layer(spark, tables):
     return layers.flat_layer(coverage_layer(spark, tables))
 
 
-@pytest.mark.parametrize("job", [coverage_layer, per_class_layer, map_layer], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [coverage_layer, per_class_layer, map_layer, layers.geojson_features],
+                         ids=lambda job: job.__name__)
 def test_layers_shuffle_the_filings_once(spark, data_root, job):
     plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert len(before_first_shuffle(plan)) == 1
