@@ -228,10 +228,10 @@ def test_flagship_plan_shape(spark, data_root):
         plan = df._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
-    # Shuffles: offers by location, location rows by block, census by block.
-    assert plan.count("Exchange hashpartitioning") == 3
-    # The top-1 per location runs before the exchange as well as after it.
-    assert "WindowGroupLimit" in plan and ", Partial" in plan
+    # Shuffles: offers by block, census by block.
+    assert plan.count("Exchange hashpartitioning") == 2
+    # The top-1 per location runs after the exchange only, so scan tasks hold no offers.
+    assert "WindowGroupLimit" in plan and plan.rindex("WindowGroupLimit") < plan.rindex("Exchange hashpartitioning")
     # Only the checked file list is broadcast; the census join is a shuffle join.
     assert plan.count("BroadcastExchange") == 1 and "SortMergeJoin" in plan
 
