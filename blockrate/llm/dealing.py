@@ -138,7 +138,10 @@ def decide(dealt: DataFrame, slices: int, choose) -> DataFrame:
             chosen = choose(entries)
             yield by_bucket(entries.owner[chosen], entries.place[chosen], buckets)
 
-    return dealt.repartition(slices, "slice").mapInArrow(gather, FOUND_SCHEMA)
+    # A task of its own for each slice: dealt by hash, several would meet in one and
+    # be held together.
+    return dealt.repartitionById(slices, F.pmod("slice", F.lit(slices)).cast("int")).mapInArrow(
+        gather, FOUND_SCHEMA)
 
 
 def groups_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,7 @@
 Byte-level tokenizers split a text by a fixed pattern before they merge bytes.
 The pattern always ends a piece before a single space, so a text is the row of
 its space-separated words, a word is the row of its pieces, and each distinct
-word and piece is encoded once per Python worker.  Texts with longer runs of
+word and piece is encoded once per task.  Texts with longer runs of
 white space, whose pieces can span a space, go to the tokenizer whole, and so do
 texts with one of its added tokens, which it finds before it splits.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import count, islice
 
 import numpy as np
@@ -20,8 +21,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from blockrate.llm.tables import steps
+
 END_ID = 2
-# Distinct words and pieces that a worker remembers before it starts afresh.
+# Distinct words and pieces that a task remembers before it starts afresh.
 REMEMBERED = 1_200_000
 # Pieces that go to the tokenizer as one text.
 JOINED_PIECES = 256
@@ -77,6 +80,10 @@ class TokenEncoder:
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.apart = "|".join([f"{BLANK}{{2}}({BLANK}|$)", *map(re.escape, added)])
         self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all words and pieces remembered so far."""
         self.words, self.pieces = Ids(), Ids()
 
     def whole(self, texts: list[str]) -> list[np.ndarray]:
@@ -127,7 +134,7 @@ class TokenEncoder:
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.words.place) + len(self.pieces.place) > REMEMBERED:
-            self.words, self.pieces = Ids(), Ids()
+            self.forget()
         where, new = self.words.find(distinct)
         if new:
             self.learn(new)
@@ -154,3 +161,17 @@ def encoder(path: str) -> TokenEncoder:
     if path not in _ENCODERS:
         _ENCODERS[path] = TokenEncoder(path)
     return _ENCODERS[path]
+
+
+def encoded_steps(batches, path: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Slices of a task's batches, each with the ids of the texts in its second column.
+
+    Python workers outlive their tasks.  The tokenizer stays with the worker, but
+    the words of the task go, so that later steps of a job have this memory.
+    """
+    own = encoder(path)
+    try:
+        for step in steps(batches):
+            yield step, own.encode(step.column(1))
+    finally:
+        own.forget()

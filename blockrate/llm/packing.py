@@ -22,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blockrate.llm.encoding import END_ID, default_tokenizer, encoder
-from blockrate.llm.tables import read_table, steps, stored
+from blockrate.llm.encoding import END_ID, default_tokenizer, encoded_steps
+from blockrate.llm.tables import read_table, stored
 
 SEQUENCE_TOKENS = 1024
 PRICE_ROUNDS = 400
@@ -137,10 +137,9 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     def cut(batches):
         part = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
-        for step in steps(batches):
+        for step, found in encoded_steps(batches, tokenizer):
             rows = []
-            for name, ids in zip(step.column(0).to_pylist(),
-                                 encoder(tokenizer).encode(step.column(1))):
+            for name, ids in zip(step.column(0).to_pylist(), found):
                 ids = np.append(ids, END_ID).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 starts = [0, *range(first, len(ids), capacity)]

@@ -21,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blockrate.llm.encoding import END_ID, default_tokenizer, encoder
-from blockrate.llm.tables import read_table, shuffle_partitions, steps, stored
+from blockrate.llm.encoding import END_ID, default_tokenizer, encoded_steps
+from blockrate.llm.tables import read_table, shuffle_partitions, stored
 
 CHUNK_BITS = 8
 # Bits of a bitmap that one entry of its directory covers.
@@ -125,8 +125,7 @@ def token_segments(docs: DataFrame, tokenizer: str, segment_ids: int = SEGMENT_I
                 "doc_ids": names, "doc_ends": ends.tolist(),
                 "codes": encode_ids(np.concatenate(parts))}], schema=schema)
 
-        for step in steps(batches):
-            found = encoder(tokenizer).encode(step.column(1))
+        for step, found in encoded_steps(batches, tokenizer):
             for name, ids in zip(step.column(0).to_pylist(), found):
                 names.append(name)
                 parts.append(np.append(ids, np.uint32(END_ID)))

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from blockrate.llm import (
+    dealing,
     decontamination,
     encoding,
     fingerprints,
@@ -172,6 +173,30 @@ def test_token_table_round_trip(docs, rows):
     assert read == {p: int(joined[p]) for p in places if p < start}
 
 
+def test_words_are_forgotten_at_the_end_of_a_task():
+    path = encoding.default_tokenizer()
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["one two three", "four two"]})
+    own = encoding.encoder(path)
+    for _, found in encoding.encoded_steps([batch], path):
+        assert len(found) == 2 and len(own.words.place) and len(own.pieces.place)
+    assert not len(own.words.place) and not len(own.pieces.place)
+
+
+def test_each_slice_is_decided_in_a_task_of_its_own(spark):
+    rng, slices = np.random.default_rng(8), 8
+    n = 400
+    entries = dealing.Entries(np.arange(n), np.zeros(n, np.int64), rng.integers(0, 1 << 62, n, dtype=np.uint64),
+                              np.zeros(n, bool))
+    dealt = spark.createDataFrame(dealing.deal(entries, slices).to_pandas(), dealing.DEALT_SCHEMA)
+
+    def choose(own):
+        assert len(np.unique(own.hash % np.uint64(slices))) == 1
+        return np.ones(len(own.hash), bool)
+
+    found = dealing.joined_places(dealing.decide(dealt, slices, choose)).collect()
+    assert sorted(r.owner for r in found) == list(range(n))
+
+
 def test_added_tokens_are_encoded_as_by_the_tokenizer():
     path = encoding.default_tokenizer()
     plain = Tokenizer.from_file(path)
